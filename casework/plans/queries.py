@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import custody, feed, links, registers, reports
+from casework.operators import custody, edits, feed, links, quality, registers, reports, resolve
 from casework.sources.tables import read_table
 
 
@@ -252,3 +252,157 @@ def actor_activity(spark: SparkSession, root: str) -> DataFrame:
 def guard_append_only(spark: SparkSession, root: str) -> DataFrame:
     (f,) = _read(spark, root, "change_feed")
     return feed.guard_append_only(feed.dedupe_feed(f))
+
+
+# --- input quality ---------------------------------------------------------
+
+def _changes(spark: SparkSession, root: str) -> DataFrame:
+    (f,) = _read(spark, root, "change_feed")
+    return feed.dedupe_feed(f)
+
+
+def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    return {n: read_table(spark, root, n) for n in names}
+
+
+def normalize_input(spark: SparkSession, root: str) -> DataFrame:
+    return quality.normalize_input(_changes(spark, root))
+
+
+def validate_intake(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_intake(_changes(spark, root))
+
+
+def apply_defaults(spark: SparkSession, root: str) -> DataFrame:
+    return quality.apply_defaults(_changes(spark, root))
+
+
+def check_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_columns(_changes(spark, root))
+
+
+def check_domains(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_domains(_changes(spark, root))
+
+
+def check_row_rules(spark: SparkSession, root: str) -> DataFrame:
+    cases, links_ = _read(spark, root, "cases", "evidence_links")
+    return quality.check_row_rules(cases, links_, _changes(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["persons", "users", "cases", "evidence", "custody_log",
+                              "lab_requests", "suspects", "investigators"])
+    return quality.check_unique(t, _changes(spark, root)).distinct()
+
+
+def check_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["persons", "investigators", "suspects", "cases", "assignments",
+                              "evidence", "evidence_links", "clues", "custody_log", "lab_requests"])
+    return quality.check_foreign_keys(t, _changes(spark, root)).distinct()
+
+
+def assign_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["cases", "evidence", "custody_log", "lab_requests", "suspects"])
+    return quality.assign_keys(t, _changes(spark, root))
+
+
+# --- audited edits -----------------------------------------------------------
+
+AS_OF_EDITS = datetime(2026, 12, 1)
+
+
+def _case_edits(spark: SparkSession, root: str) -> edits.EditResult:
+    cases, f = _read(spark, root, "cases", "change_feed")
+    return edits.edit_cases(cases, f)
+
+
+def _evidence_edits(spark: SparkSession, root: str) -> edits.EditResult:
+    evidence, f = _read(spark, root, "evidence", "change_feed")
+    return edits.edit_evidence(evidence, f)
+
+
+def edit_cases(spark: SparkSession, root: str) -> DataFrame:
+    return _case_edits(spark, root).table
+
+
+def case_before_images(spark: SparkSession, root: str) -> DataFrame:
+    return _case_edits(spark, root).history
+
+
+def status_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return _case_edits(spark, root).log
+
+
+def case_status_trail(spark: SparkSession, root: str) -> DataFrame:
+    return _case_edits(spark, root).log.orderBy(F.col("log_id").desc())
+
+
+def latest_status_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _case_edits(spark, root).log.orderBy(F.col("log_id").desc()).limit(100)
+
+
+def case_edit_history(spark: SparkSession, root: str) -> DataFrame:
+    h = _case_edits(spark, root).history
+    return (h.select("case_id", "history_id", "old_status", "title", "changed_at")
+            .orderBy(F.col("case_id").asc(), F.col("history_id").desc()))
+
+
+def case_status_as_of(spark: SparkSession, root: str) -> DataFrame:
+    cases, f = _read(spark, root, "cases", "change_feed")
+    r = edits.edit_cases(cases, f).decisions
+    return resolve.as_of(cases, r, "case_id", AS_OF_EDITS, {"current_status": "status_as_of"},
+                         {"current_status": "current_status"})
+
+
+def edit_evidence(spark: SparkSession, root: str) -> DataFrame:
+    return _evidence_edits(spark, root).table
+
+
+def evidence_before_images(spark: SparkSession, root: str) -> DataFrame:
+    return _evidence_edits(spark, root).history
+
+
+def field_change_log(spark: SparkSession, root: str) -> DataFrame:
+    return _evidence_edits(spark, root).log
+
+
+def evidence_audit_trail(spark: SparkSession, root: str) -> DataFrame:
+    return _evidence_edits(spark, root).log.orderBy(F.col("log_id").desc())
+
+
+def latest_evidence_changes(spark: SparkSession, root: str) -> DataFrame:
+    return _evidence_edits(spark, root).log.orderBy(F.col("log_id").desc()).limit(100)
+
+
+def evidence_status_as_of(spark: SparkSession, root: str) -> DataFrame:
+    evidence, f = _read(spark, root, "evidence", "change_feed")
+    r = edits.edit_evidence(evidence, f).decisions
+    return resolve.as_of(evidence, r, "evidence_id", AS_OF_EDITS,
+                         {"type": "type_as_of", "status": "status_as_of"},
+                         {"type": "type", "status": "status"})
+
+
+def update_rows(spark: SparkSession, root: str) -> DataFrame:
+    lab, evidence, f = _read(spark, root, "lab_requests", "evidence", "change_feed")
+    return edits.update_rows(lab, evidence, f).table
+
+
+def set_status(spark: SparkSession, root: str) -> DataFrame:
+    lab, f = _read(spark, root, "lab_requests", "change_feed")
+    return edits.set_status(lab, f)
+
+
+def update_persons(spark: SparkSession, root: str) -> DataFrame:
+    suspects, persons, f = _read(spark, root, "suspects", "persons", "change_feed")
+    return edits.update_persons(suspects, persons, f).table
+
+
+def suspect_before_images(spark: SparkSession, root: str) -> DataFrame:
+    suspects, persons, f = _read(spark, root, "suspects", "persons", "change_feed")
+    return edits.update_persons(suspects, persons, f).history
+
+
+def guard_custody_lock(spark: SparkSession, root: str) -> DataFrame:
+    custody_log, f = _read(spark, root, "custody_log", "change_feed")
+    return edits.guard_custody_lock(custody_log, f)
