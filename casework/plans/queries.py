@@ -12,7 +12,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import custody, edits, feed, links, quality, registers, reports, resolve
+from casework.operators import (custody, edits, feed, inserts, links, quality, registers,
+                                 reports, resolve)
+from casework.plans import load
+from casework.runtime import fresh_dir
+from casework.schema import STORED_TABLES
 from casework.sources.tables import read_table
 
 
@@ -406,3 +410,39 @@ def suspect_before_images(spark: SparkSession, root: str) -> DataFrame:
 def guard_custody_lock(spark: SparkSession, root: str) -> DataFrame:
     custody_log, f = _read(spark, root, "custody_log", "change_feed")
     return edits.guard_custody_lock(custody_log, f)
+
+
+# --- inserts and deletes -----------------------------------------------------
+
+def insert_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["cases", "evidence", "custody_log", "lab_requests", "persons",
+                              "suspects"])
+    return inserts.insert_rows(t, _changes(spark, root)).accepted
+
+
+def register_persons(spark: SparkSession, root: str) -> DataFrame:
+    persons, suspects = _read(spark, root, "persons", "suspects")
+    return inserts.register_persons(persons, suspects, _changes(spark, root)).accepted
+
+
+def delete_rows(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["cases", "evidence", "assignments", "clues", "custody_log",
+                              "evidence_links", "lab_requests"])
+    return inserts.delete_rows(t, _changes(spark, root)).outcomes
+
+
+def delete_persons(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["suspects", "persons", "evidence_links", "custody_log",
+                              "investigators"])
+    return inserts.delete_persons(t, _changes(spark, root)).outcomes
+
+
+# --- loading and auditing ----------------------------------------------------
+
+def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    return load.integrity_audit(_tables(spark, root, STORED_TABLES))
+
+
+def load_case_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Load into a fresh folder below the session's checkpoint root."""
+    return load.load_case_tables(spark, root, fresh_dir(spark, "load"))
