@@ -18,6 +18,7 @@ from casework.plans import load
 from casework.runtime import fresh_dir
 from casework.schema import STORED_TABLES
 from casework.sources.tables import read_table
+from casework.streaming import changes as changes_stream
 
 
 def _read(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
@@ -446,3 +447,33 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
 def load_case_tables(spark: SparkSession, root: str) -> DataFrame:
     """Load into a fresh folder below the session's checkpoint root."""
     return load.load_case_tables(spark, root, fresh_dir(spark, "load"))
+
+
+# --- streams -------------------------------------------------------------------
+
+def _stream_edits(spark: SparkSession, root: str, kind: str) -> DataFrame:
+    """Run the edit stream over the stored change feed and return the resulting table."""
+    (base,) = _read(spark, root, kind)
+    out = fresh_dir(spark, f"stream-{kind}")
+    feed_ = changes_stream.feed_stream(spark, f"{root.rstrip('/')}/change_feed*.parquet")
+    q = changes_stream.start_edit_stream(spark, feed_, base, f"{out}/state", f"{out}/checkpoint", kind)
+    q.awaitTermination()
+    return changes_stream.current_table(spark, f"{out}/state", base)
+
+
+def stream_case_edits(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_edits(spark, root, "cases")
+
+
+def stream_evidence_edits(spark: SparkSession, root: str) -> DataFrame:
+    return _stream_edits(spark, root, "evidence")
+
+
+def stream_custody_transfers(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root, ["cases", "evidence", "custody_log", "lab_requests", "persons",
+                              "suspects"])
+    out = fresh_dir(spark, "stream-custody")
+    feed_ = changes_stream.feed_stream(spark, f"{root.rstrip('/')}/change_feed*.parquet")
+    q = changes_stream.start_custody_stream(spark, feed_, t, f"{out}/state", f"{out}/checkpoint")
+    q.awaitTermination()
+    return changes_stream.current_table(spark, f"{out}/state", t["custody_log"])
