@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from casework.operators import (custody, edits, feed, inserts, links, quality, registers,
                                  reports, resolve)
-from casework.plans import load
+from casework.plans import load, publish
 from casework.runtime import fresh_dir
 from casework.schema import STORED_TABLES
+from casework.sources import snapshot
 from casework.sources.tables import read_table
 from casework.streaming import changes as changes_stream
 
@@ -477,3 +478,27 @@ def stream_custody_transfers(spark: SparkSession, root: str) -> DataFrame:
     q = changes_stream.start_custody_stream(spark, feed_, t, f"{out}/state", f"{out}/checkpoint")
     q.awaitTermination()
     return changes_stream.current_table(spark, f"{out}/state", t["custody_log"])
+
+
+# --- snapshots, publishing and whole-feed application ------------------------
+
+def export_case_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Write the stored tables to a fresh folder and verify the read-back."""
+    return snapshot.export_tables(spark, _tables(spark, root, STORED_TABLES),
+                                  fresh_dir(spark, "snapshot"))
+
+
+REPORT_TABLES = ["cases", "assignments", "evidence", "clues", "custody_log", "persons",
+                 "evidence_links", "suspects", "lab_requests", "investigators"]
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    return publish.publish_reports(spark, _tables(spark, root, REPORT_TABLES),
+                                   fresh_dir(spark, "reports"))
+
+
+def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Apply the whole feed and write every output table; rows written per table."""
+    t = _tables(spark, root, STORED_TABLES)
+    outputs = publish.apply_change_feed(t, read_table(spark, root, "change_feed"))
+    return publish.write_outputs(spark, outputs, fresh_dir(spark, "applied"))
