@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casework import schema as S
 from casework.functions import all_digits, byte_length, has_letter
-from casework.operators.feed import LOCKED_TRANSFER_CODE, dedupe_feed
+from casework.operators.feed import LOCKED_TRANSFER_CODE
 from casework.operators.quality import feed_values
 from casework.operators.resolve import (before, final_rows, merged, number_accepted, resolve,
                                         stage_edits)
@@ -44,7 +44,7 @@ class EditResult:
 
 def _edits(changes: DataFrame, target: str, key: str) -> DataFrame:
     """The target's edits (op exactly 'edit'), one per change id, values normalized."""
-    v = feed_values(dedupe_feed(changes).where(F.col("op") == "edit"), target)
+    v = feed_values(changes.where(F.col("op") == "edit"), target)
     return v.withColumnRenamed("row_id", key)
 
 
@@ -307,8 +307,7 @@ def guard_custody_lock(custody_log: DataFrame, changes: DataFrame) -> DataFrame:
     locks is rejected, so an edit is rejected exactly when the stored flag is
     'Y' or an earlier edit of the transfer supplied 'Y'.  Deletes are accepted.
     """
-    ch = (feed_values(dedupe_feed(changes).where(F.col("op").isin("edit", "delete")),
-                      "custody_log")
+    ch = (feed_values(changes.where(F.col("op").isin("edit", "delete")), "custody_log")
           .select("change_id", "row_id", "op",
                   ((F.col("op") == "edit") & F.col("is_locked__sup")
                    & (F.col("is_locked") == "Y")).alias("_locks")))

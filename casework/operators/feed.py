@@ -102,5 +102,6 @@ def guard_append_only(changes: DataFrame) -> DataFrame:
         .otherwise(APPEND_ONLY_CODES["evidence_audit_log"])
     accepted = F.coalesce(F.col("op") == "add", F.lit(False))
     return (changes.where(F.col("target").isin(list(APPEND_ONLY_CODES)))
+            .dropDuplicates(["change_id"])
             .select("change_id", "target", "op", accepted.alias("accepted"),
                     F.when(~accepted, code).cast("int").alias("code")))

@@ -36,6 +36,9 @@ def feed_values(changes: DataFrame, target: str) -> DataFrame:
     space, dates are parsed), ``f__sup`` (the field was supplied, i.e. not
     NULL in the after-image) and, for typed dates, ``f__bad`` (non-blank text
     that did not parse).  ``f__blank`` marks supplied blank text.
+
+    Rows are filtered to the target first and then de-duplicated by change id
+    (redelivered copies are identical), so the filter reaches the scan.
     """
     struct = S.VALUES_OF_TARGET[target]
     cols = [F.col("change_id"), F.col("changed_at"), F.col("actor"), F.col("op"),
@@ -55,7 +58,7 @@ def feed_values(changes: DataFrame, target: str) -> DataFrame:
         else:
             cols += [raw.alias(f), F.lit(False).alias(f"{f}__blank")]
         cols.append(sup.alias(f"{f}__sup"))
-    return changes.where(F.col("target") == target).select(*cols)
+    return changes.where(F.col("target") == target).dropDuplicates(["change_id"]).select(*cols)
 
 
 def _name_list(flags: dict[str, Column]) -> Column:
@@ -287,7 +290,8 @@ def check_unique(t: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
     """Keys and unique values repeated among stored rows or claimed again by new rows."""
     stored = stored_unique_violations(t).select(F.lit("stored").alias("source"), "*")
     adds = changes.where(F.col("op") == "add")
-    with_id = adds.where(F.col("row_id").isNotNull()).select("change_id", "target", "row_id")
+    with_id = (adds.where(F.col("row_id").isNotNull()).dropDuplicates(["change_id"])
+               .select("change_id", "target", "row_id"))
     first = Window.partitionBy("target", "row_id").orderBy("change_id")
     claimed = with_id.withColumn("_rn", F.row_number().over(first))
     taken = _union_all([t[table].select(F.lit(table).alias("target"),
@@ -373,7 +377,7 @@ def assign_keys(t: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
     supplied id; numbering is bucketed by change id so it runs in parallel.
     """
     adds = (changes.where((F.col("op") == "add") & F.col("target").isin(list(STORED_KEY)))
-            .select("change_id", "target", "row_id"))
+            .dropDuplicates(["change_id"]).select("change_id", "target", "row_id"))
     hw = high_water(t, changes)
     new = number_in_order(adds.where(F.col("row_id").isNull()).join(hw, "target"),
                           ["change_id"], change_bucket(), by=["target"],

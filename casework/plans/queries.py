@@ -257,14 +257,15 @@ def actor_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def guard_append_only(spark: SparkSession, root: str) -> DataFrame:
     (f,) = _read(spark, root, "change_feed")
-    return feed.guard_append_only(feed.dedupe_feed(f))
+    return feed.guard_append_only(f)
 
 
 # --- input quality ---------------------------------------------------------
 
 def _changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed as delivered; operators filter and de-duplicate what they use."""
     (f,) = _read(spark, root, "change_feed")
-    return feed.dedupe_feed(f)
+    return f
 
 
 def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
