@@ -67,7 +67,7 @@ def duplicate_person_candidates(persons: DataFrame) -> DataFrame:
     """Pairs of persons with the same normalized name and the same phone digits."""
     p = (persons.select("person_id",
                         F.lower(collapse_space(F.col("full_name"))).alias("norm_name"),
-                        F.regexp_replace(F.col("contact_number"), r"[^0-9]", "")
+                        F.regexp_replace(F.col("contact_number"), r"\P{Nd}", "")
                         .alias("phone_digits"))
          .where(F.col("phone_digits").isNotNull() & (F.col("phone_digits") != "")
                 & F.col("norm_name").isNotNull()))

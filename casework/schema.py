@@ -141,7 +141,7 @@ REQUIRED: dict[str, list[str]] = {
 BYTE_LIMITS: dict[str, dict[str, int]] = {
     "persons": {"full_name": 100, "cnic": 15, "contact_number": 20, "address": 255},
     "investigators": {"batch_no": 20, "rank": 50, "department": 100},
-    "suspects": {"threat_level": 20, "status": 30},
+    "suspects": {"status": 30},
     "cases": {"title": 200, "current_status": 30},
     "assignments": {"role": 50, "assigned_by": 100},
     "evidence": {"type": 50, "description": 500, "collected_by": 100, "status": 30,
