@@ -503,3 +503,13 @@ def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root, STORED_TABLES)
     outputs = publish.apply_change_feed(t, read_table(spark, root, "change_feed"))
     return publish.write_outputs(spark, outputs, fresh_dir(spark, "applied"))
+
+
+def stream_change_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Apply every change of the stored feed through the stream; rows per table after it."""
+    base = _tables(spark, root, STORED_TABLES)
+    out = fresh_dir(spark, "stream-feed")
+    feed_ = changes_stream.feed_stream(spark, f"{root.rstrip('/')}/change_feed*.parquet")
+    q = changes_stream.start_feed_stream(spark, feed_, base, f"{out}/state", f"{out}/checkpoint")
+    q.awaitTermination()
+    return changes_stream.feed_stream_summary(spark, f"{out}/state", base)
