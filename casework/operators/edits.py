@@ -20,9 +20,16 @@ from casework.operators.feed import LOCKED_TRANSFER_CODE
 from casework.operators.quality import feed_values
 from casework.operators.resolve import (before, final_rows, merged, number_accepted, resolve,
                                         stage_edits)
-from casework.operators.scan import max_before
+from casework.operators.scan import change_bucket, max_before, number_in_order
 
 STATUS_REASON = "Status changed"
+# Account that database-side log rows are written under when logging twice.
+SYSTEM_USER = "system"
+# The two status-log reasons of the original system: the database trigger's row,
+# then the edit form's row.
+DUAL_STATUS_REASONS = ("Auto-logged by TRG_CASE_STATUS_AUDIT", "Status updated via Edit Case")
+# Fields the edit form logged itself, after the database's rows, in its order.
+DUAL_EVIDENCE_FIELDS = [("TYPE", "type"), ("STATUS", "status")]
 
 CASE_FIELDS = ["title", "description", "date_opened", "date_closed", "current_status"]
 EVIDENCE_FIELDS = ["type", "description", "collected_by", "collection_date", "status"]
@@ -95,21 +102,37 @@ def case_history(resolved: DataFrame) -> DataFrame:
                     F.col("actor").alias("changed_by")))
 
 
-def case_status_log(resolved: DataFrame) -> DataFrame:
-    """One status-log row per accepted edit whose status really changes (NULL-safe)."""
+def case_status_log(resolved: DataFrame, dual_log: bool = False,
+                    system_user: str = SYSTEM_USER) -> DataFrame:
+    """One status-log row per accepted edit whose status really changes (NULL-safe).
+
+    With ``dual_log`` each such edit logs twice, as the original system did:
+    first the database's own row under the system account, then the
+    application's row under the acting user.
+    """
     changed = resolved.where(F.col("_acc")
                              & ~merged("current_status").eqNullSafe(before("current_status")))
-    return (number_accepted(changed, "log_id")
+    writers = [F.struct(F.lit(0).alias("pos"), F.col("actor").alias("by"),
+                        F.lit(STATUS_REASON).alias("reason"))]
+    if dual_log:
+        writers = [F.struct(F.lit(0).alias("pos"), F.lit(system_user).alias("by"),
+                            F.lit(DUAL_STATUS_REASONS[0]).alias("reason")),
+                   F.struct(F.lit(1).alias("pos"), F.col("actor").alias("by"),
+                            F.lit(DUAL_STATUS_REASONS[1]).alias("reason"))]
+    rows = changed.select("*", F.explode(F.array(*writers)).alias("_w")) \
+        .withColumn("_pos", F.col("_w.pos"))
+    return (number_accepted(rows, "log_id", ["_pos"])
             .select("log_id", "case_id", merged("current_status").alias("new_status"),
-                    F.col("actor").alias("updated_by"), F.col("changed_at").alias("updated_at"),
-                    F.lit(STATUS_REASON).alias("reason")))
+                    F.col("_w.by").alias("updated_by"), F.col("changed_at").alias("updated_at"),
+                    F.col("_w.reason").alias("reason")))
 
 
-def edit_cases(cases: DataFrame, changes: DataFrame) -> EditResult:
+def edit_cases(cases: DataFrame, changes: DataFrame, dual_log: bool = False,
+               system_user: str = SYSTEM_USER) -> EditResult:
     """Apply case edits in change order; write history, status log and rejects."""
     r = resolve_case_edits(cases, changes)
     return EditResult(final_rows(cases, r, "case_id", CASE_FIELDS), case_history(r),
-                      case_status_log(r), _rejects(r, "cases", "case_id"), r)
+                      case_status_log(r, dual_log, system_user), _rejects(r, "cases", "case_id"), r)
 
 
 # --- evidence ------------------------------------------------------------
@@ -145,27 +168,38 @@ def evidence_history(resolved: DataFrame) -> DataFrame:
                     F.col("actor").alias("changed_by")))
 
 
-def evidence_field_log(resolved: DataFrame) -> DataFrame:
-    """One audit row per changed STATUS, TYPE or COLLECTED_BY of each accepted edit."""
+def evidence_field_log(resolved: DataFrame, dual_log: bool = False,
+                       system_user: str = SYSTEM_USER) -> DataFrame:
+    """One audit row per changed STATUS, TYPE or COLLECTED_BY of each accepted edit.
+
+    With ``dual_log`` the database's rows (STATUS, TYPE, COLLECTED_BY under the
+    system account) are followed by the application's rows (TYPE, STATUS under
+    the acting user), as the original system wrote them.
+    """
+    plan = [(name, f, F.col("actor")) for name, f in AUDITED_EVIDENCE_FIELDS]
+    if dual_log:
+        plan = ([(name, f, F.lit(system_user)) for name, f in AUDITED_EVIDENCE_FIELDS]
+                + [(name, f, F.col("actor")) for name, f in DUAL_EVIDENCE_FIELDS])
     entries = F.array(*[F.when(~merged(f).eqNullSafe(before(f)),
                                F.struct(F.lit(i).alias("pos"), F.lit(name).alias("field_changed"),
-                                        before(f).alias("old_value"), merged(f).alias("new_value")))
-                        for i, (name, f) in enumerate(AUDITED_EVIDENCE_FIELDS)])
+                                        before(f).alias("old_value"), merged(f).alias("new_value"),
+                                        by.alias("changed_by")))
+                        for i, (name, f, by) in enumerate(plan)])
     rows = (resolved.where("_acc")
-            .select("change_id", "evidence_id", "actor", "changed_at",
+            .select("change_id", "evidence_id", "changed_at",
                     F.explode(F.array_compact(entries)).alias("_e"))
             .select("*", F.col("_e.pos").alias("_pos")))
-    from casework.operators.scan import change_bucket, number_in_order
     return (number_in_order(rows, ["change_id", "_pos"], change_bucket(), out="log_id")
             .select("log_id", "evidence_id", "_e.field_changed", "_e.old_value", "_e.new_value",
-                    F.col("actor").alias("changed_by"), "changed_at"))
+                    "_e.changed_by", "changed_at"))
 
 
-def edit_evidence(evidence: DataFrame, changes: DataFrame) -> EditResult:
+def edit_evidence(evidence: DataFrame, changes: DataFrame, dual_log: bool = False,
+                  system_user: str = SYSTEM_USER) -> EditResult:
     """Apply evidence edits in change order; write history, field audit log and rejects."""
     r = resolve_evidence_edits(evidence, changes)
     return EditResult(final_rows(evidence, r, "evidence_id", EVIDENCE_FIELDS),
-                      evidence_history(r), evidence_field_log(r),
+                      evidence_history(r), evidence_field_log(r, dual_log, system_user),
                       _rejects(r, "evidence", "evidence_id"), r)
 
 
