@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 CHANGE_BUCKET = 1 << 18
 
 
-def change_bucket(order_col: str = "change_id", width: int = CHANGE_BUCKET) -> Column:
-    return F.floor(F.col(order_col) / F.lit(width)).cast("long")
+def change_bucket(order_col: str = "change_id", width: int | None = None) -> Column:
+    """Bucket of consecutive order values (``CHANGE_BUCKET`` wide unless given)."""
+    return F.floor(F.col(order_col) / F.lit(width or CHANGE_BUCKET)).cast("long")
 
 
 def number_in_order(df: DataFrame, order_cols: list, bucket: Column, by: list[str] | None = None,

@@ -111,3 +111,67 @@ def fold_case_edits(cases: pd.DataFrame, feed: pd.DataFrame):
             log.append((r.change_id, key, st))
         state[key] = new
     return state, accepted, history, log
+
+
+THREATS = {"LOW", "MEDIUM", "HIGH", "CRITICAL"}
+SUSPECT_STATUSES = {"ACTIVE", "CLEARED", "ARRESTED", "RELEASED"}
+_CNIC = re.compile(r"[0-9]{5}-[0-9]{7}-[0-9]")
+
+
+def _letter(s):
+    return any(c.isalpha() for c in s)
+
+
+def fold_suspect_edits(suspects: pd.DataFrame, persons: pd.DataFrame, feed: pd.DataFrame):
+    """Suspect edits one at a time; returns (final rows by suspect_id, accepted change ids)."""
+    people = {int(r.person_id): r for r in persons.itertuples(index=False)}
+    holders = {}
+    for r in persons.itertuples(index=False):
+        holders.setdefault(r.cnic, set()).add(int(r.person_id))
+    state = {}
+    for r in suspects.itertuples(index=False):
+        p = people.get(int(r.person_id))
+        if p is None:
+            continue
+        state[int(r.suspect_id)] = dict(person_id=int(r.person_id), full_name=p.full_name,
+                                        cnic=p.cnic, contact_number=p.contact_number,
+                                        address=p.address, threat_level=r.threat_level,
+                                        status=r.status)
+    claims = {}
+    edits = feed[(feed.target == "suspects") & (feed.op == "edit")].drop_duplicates("change_id")
+    accepted = []
+    for r in edits.sort_values("change_id").itertuples(index=False):
+        if r.row_id is None or pd.isna(r.row_id) or int(r.row_id) not in state:
+            continue
+        key = int(r.row_id)
+        cur = state[key]
+        v = r.suspect_values.asDict() if hasattr(r.suspect_values, "asDict") else (r.suspect_values or {})
+        new = dict(cur)
+        for f in ("full_name", "cnic"):
+            if v.get(f) is not None:
+                new[f] = norm_text(v[f], True)
+        for f in ("contact_number", "address", "threat_level", "status"):
+            if v.get(f) is not None:
+                new[f] = norm_text(v[f], False)
+        n, c = new["full_name"], new["cnic"]
+        if n is None or utf8_len(n) > 100 or not _letter(n):
+            continue
+        if c is None or not _CNIC.fullmatch(c):
+            continue
+        if new["contact_number"] is not None and utf8_len(new["contact_number"]) > 20:
+            continue
+        if new["address"] is not None and utf8_len(new["address"]) > 255:
+            continue
+        if new["threat_level"] is not None and new["threat_level"] not in THREATS:
+            continue
+        if new["status"] is not None and new["status"] not in SUSPECT_STATUSES:
+            continue
+        me = cur["person_id"]
+        changed = v.get("cnic") is not None and c != cur["cnic"]
+        if changed and ((holders.get(c, set()) - {me}) or (claims.get(c, set()) - {me})):
+            continue
+        if changed:
+            claims.setdefault(c, set()).add(me)
+        accepted.append(r.change_id)
+        state[key] = new
+    return state, accepted

@@ -24,3 +24,19 @@ def test_case_edits_equal_sequential_fold(spark, sf001):
     assert got_hist == [(k, t, s) for _, k, t, s in history]
     ids = [r.history_id for r in res.history.orderBy("history_id").collect()]
     assert ids == list(range(1, len(ids) + 1))
+
+
+def test_suspect_edits_equal_sequential_fold(spark, sf001):
+    from sequential import fold_suspect_edits
+    suspects = read_table(spark, sf001, "suspects")
+    persons = read_table(spark, sf001, "persons")
+    feed = read_table(spark, sf001, "change_feed")
+    res = edits.update_persons(suspects, persons, feed)
+    state, accepted = fold_suspect_edits(suspects.toPandas(), persons.toPandas(), feed.toPandas())
+    got_acc = sorted(r.change_id for r in res.decisions.where("_acc").collect())
+    assert got_acc == sorted(accepted)
+    final = {r.suspect_id: (r.full_name, r.cnic, r.contact_number, r.address, r.threat_level,
+                            r.status) for r in res.table.collect() if r.suspect_id in state}
+    want = {k: (v["full_name"], v["cnic"], v["contact_number"], v["address"], v["threat_level"],
+                v["status"]) for k, v in state.items()}
+    assert final == want
