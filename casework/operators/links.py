@@ -40,16 +40,20 @@ def case_link_components(evidence_links: DataFrame, evidence: DataFrame,
 
     Every case that has a link is a node; the component id is the smallest case
     id reachable through suspects.  Each round moves labels case -> suspect ->
-    case by two grouped minimums; rounds repeat until no label changes.
+    case by two grouped minimums, then jumps each label to its own label's
+    label (a label is always a case of the same component), which shortens long
+    chains geometrically.  Rounds repeat until no label changes.
     """
-    cs = _case_suspect_pairs(evidence_links, evidence)
-    cs = cut_lineage(cs)
+    cs = cut_lineage(_case_suspect_pairs(evidence_links, evidence))
     labels = cs.select("case_id").distinct().withColumn("label", F.col("case_id"))
     for _ in range(max_rounds):
         suspect_label = (cs.join(labels, "case_id").groupBy("suspect_id")
                          .agg(F.min("label").alias("s_label")))
-        new = (cs.join(suspect_label, "suspect_id").groupBy("case_id")
-               .agg(F.min("s_label").alias("label")))
+        moved = (cs.join(suspect_label, "suspect_id").groupBy("case_id")
+                 .agg(F.min("s_label").alias("label")))
+        hop = moved.select(F.col("case_id").alias("label"), F.col("label").alias("_hop"))
+        new = (moved.join(hop, "label", "left")
+               .select("case_id", F.least("label", F.coalesce("_hop", "label")).alias("label")))
         new = cut_lineage(new)
         changed = (new.alias("n").join(labels.alias("o"), "case_id")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
