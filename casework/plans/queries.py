@@ -513,3 +513,12 @@ def stream_change_feed(spark: SparkSession, root: str) -> DataFrame:
     q = changes_stream.start_feed_stream(spark, feed_, base, f"{out}/state", f"{out}/checkpoint")
     q.awaitTermination()
     return changes_stream.feed_stream_summary(spark, f"{out}/state", base)
+
+
+def late_custody_entries(spark: SparkSession, root: str) -> DataFrame:
+    (c,) = _read(spark, root, "custody_log")
+    return custody.late_custody_entries(c)
+
+
+def evidence_without_custody(spark: SparkSession, root: str) -> DataFrame:
+    return custody.evidence_without_custody(*_read(spark, root, "evidence", "custody_log"))

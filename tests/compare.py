@@ -34,6 +34,8 @@ def norm(v):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x) for x in v.values())
     return v
 
 
