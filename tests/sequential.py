@@ -175,3 +175,96 @@ def fold_suspect_edits(suspects: pd.DataFrame, persons: pd.DataFrame, feed: pd.D
         accepted.append(r.change_id)
         state[key] = new
     return state, accepted
+
+
+ACCESS = {"TRANSFER", "ANALYSIS", "RE-EXAMINATION", "RETURN", "DISPOSAL"}
+LAB = {"PENDING", "IN_PROGRESS", "COMPLETED", "REJECTED"}
+STRUCT_OF = {"cases": "case_values", "evidence": "evidence_values",
+             "custody_log": "custody_values", "lab_requests": "lab_values",
+             "suspects": "suspect_values"}
+KEY_OF = {"cases": "case_id", "evidence": "evidence_id", "custody_log": "transfer_id",
+          "lab_requests": "request_id", "suspects": "suspect_id"}
+DATES = {"date_opened", "date_closed", "collection_date", "transfer_timestamp", "request_date"}
+STRIPPED = {"title", "description", "full_name", "cnic"}
+
+
+def _normalized(r, target):
+    v = getattr(r, STRUCT_OF[target])
+    v = v.asDict() if v is not None else {}
+    out, bad = {}, False
+    for f, raw in v.items():
+        if f in DATES:
+            val, b = parse_date(raw)
+            bad = bad or b
+            out[f] = val
+        elif isinstance(raw, str):
+            out[f] = norm_text(raw, f in STRIPPED)
+        else:
+            out[f] = raw
+    return v, out, bad
+
+
+def insert_oracle(tables: dict, feed: pd.DataFrame):
+    """Accepted adds (change_id, target, new_id) computed one change at a time."""
+    adds = feed[feed.op == "add"].drop_duplicates("change_id").sort_values("change_id")
+    stored = {t: set(int(x) for x in tables[t][KEY_OF[t]].dropna()) for t in KEY_OF}
+    high = {t: max(stored[t] | {0}) for t in KEY_OF}
+    for r in adds.itertuples(index=False):
+        if r.target in high and r.row_id is not None and not pd.isna(r.row_id):
+            high[r.target] = max(high[r.target], int(r.row_id))
+    next_id = {t: high[t] + 1 for t in KEY_OF}
+    assigned = {}
+    for r in adds.itertuples(index=False):
+        if r.target in KEY_OF and (r.row_id is None or pd.isna(r.row_id)):
+            assigned[r.change_id] = next_id[r.target]
+            next_id[r.target] += 1
+    persons = set(int(x) for x in tables["persons"].person_id)
+    claimed = {t: set() for t in KEY_OF}
+    out = []
+    for r in adds.itertuples(index=False):
+        t = r.target
+        if t not in ("cases", "evidence", "custody_log", "lab_requests"):
+            continue
+        raw, v, bad = _normalized(r, t)
+        if bad:
+            continue
+        ok = True
+        if t == "cases":
+            title = v.get("title")
+            opened = v.get("date_opened") if raw.get("date_opened") is not None else r.changed_at
+            status = v.get("current_status") if raw.get("current_status") is not None else "OPEN"
+            closed = v.get("date_closed")
+            ok = (title is not None and not re.fullmatch(r"\d+", title) and utf8_len(title) <= 200
+                  and opened is not None and (status is None or status in CASE_STATUSES)
+                  and not (closed is not None and closed < opened))
+        elif t == "evidence":
+            status = v.get("status") if raw.get("status") is not None else "COLLECTED"
+            ok = (v.get("case_id") is not None and v.get("type") is not None
+                  and v["case_id"] in stored["cases"] and utf8_len(v["type"]) <= 50
+                  and utf8_len(v.get("description") or "") <= 500
+                  and utf8_len(v.get("collected_by") or "") <= 100
+                  and (status is None or status in EVIDENCE_STATUSES))
+        elif t == "custody_log":
+            lock = v.get("is_locked") if raw.get("is_locked") is not None else "N"
+            when = v.get("transfer_timestamp") if raw.get("transfer_timestamp") is not None \
+                else r.changed_at
+            ok = (v.get("evidence_id") in stored["evidence"]
+                  and v.get("transferred_to_id") in persons and when is not None
+                  and (v.get("transferred_from_id") is None or v["transferred_from_id"] in persons)
+                  and (v.get("access_type") is None or v["access_type"] in ACCESS)
+                  and (lock is None or lock in {"Y", "N"}))
+        else:
+            status = v.get("status") if raw.get("status") is not None else "PENDING"
+            ok = (v.get("evidence_id") in stored["evidence"] and v.get("requested_by") is not None
+                  and v.get("analysis_type") is not None and (status is None or status in LAB))
+        if not ok:
+            continue
+        if r.row_id is not None and not pd.isna(r.row_id):
+            rid = int(r.row_id)
+            if rid in stored[t] or rid in claimed[t]:
+                continue
+            claimed[t].add(rid)
+            out.append((r.change_id, t, rid))
+        else:
+            out.append((r.change_id, t, assigned[r.change_id]))
+    return out
