@@ -334,12 +334,14 @@ def person_rows(result: EditResult, persons: DataFrame) -> DataFrame:
 
 # --- custody lock ----------------------------------------------------------
 
-def guard_custody_lock(custody_log: DataFrame, changes: DataFrame) -> DataFrame:
+def guard_custody_lock(custody_log: DataFrame, changes: DataFrame,
+                       block_delete: bool = False) -> DataFrame:
     """Reject edits of locked transfers (stored locked, or locked by an earlier accepted edit).
 
     Only accepted edits change the flag, and every edit after the one that
     locks is rejected, so an edit is rejected exactly when the stored flag is
-    'Y' or an earlier edit of the transfer supplied 'Y'.  Deletes are accepted.
+    'Y' or an earlier edit of the transfer supplied 'Y'.  Deletes are accepted,
+    as the lock only guards updates, unless ``block_delete`` closes that gap.
     """
     ch = (feed_values(changes.where(F.col("op").isin("edit", "delete")), "custody_log")
           .select("change_id", "row_id", "op",
@@ -351,6 +353,6 @@ def guard_custody_lock(custody_log: DataFrame, changes: DataFrame) -> DataFrame:
     d = ch.join(stored, "row_id", "left")
     locked = (F.coalesce(F.col("is_locked") == "Y", F.lit(False))
               | F.coalesce(F.col("_locked_before"), F.lit(False)))
-    accepted = (F.col("op") == "delete") | ~locked
+    accepted = ~locked if block_delete else (F.col("op") == "delete") | ~locked
     return d.select("change_id", "row_id", "op", accepted.alias("accepted"),
                     F.when(~accepted, F.lit(LOCKED_TRANSFER_CODE)).cast("int").alias("code"))

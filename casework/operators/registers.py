@@ -9,7 +9,7 @@ ascending and first descending, and end on the key, so ties are deterministic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import DASH, day, label, or_dash, yes_no
@@ -298,7 +298,28 @@ def case_dossier(cases: DataFrame, evidence: DataFrame, assignments: DataFrame,
                       F.size("team_ids").alias("n_team"), F.size("clue_ids").alias("n_clues"))
 
 
-def window_first(df: DataFrame, key: str, order) -> DataFrame:
-    """Keep the first row per key under ``order`` (helper for dimension picks)."""
-    w = Window.partitionBy(key).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+def case_status_trail(case_status_log: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Every status-log row of the given cases, newest log id first (not by time), uncapped."""
+    return (_keep_keys(case_status_log, "case_id", keys)
+            .select("log_id", "case_id", "new_status", "updated_by", "updated_at", "reason")
+            .orderBy(F.col("log_id").desc()))
+
+
+def evidence_audit_trail(evidence_audit_log: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Every field-audit row of the given items, newest log id first, uncapped."""
+    return (_keep_keys(evidence_audit_log, "evidence_id", keys)
+            .select("log_id", "evidence_id", "field_changed", "old_value", "new_value",
+                    "changed_by", "changed_at")
+            .orderBy(F.col("log_id").desc()))
+
+
+def latest_log_rows(log: DataFrame, n: int = 100) -> DataFrame:
+    """The ``n`` log rows with the highest log id (a bounded top-k)."""
+    return log.orderBy(F.col("log_id").desc()).limit(n)
+
+
+def case_edit_history(cases_history: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    """Each case's before-images: prior status and title per edit, newest first."""
+    return (_keep_keys(cases_history, "case_id", keys)
+            .select("case_id", "history_id", "old_status", "title", "changed_at")
+            .orderBy(F.col("case_id").asc(), F.col("history_id").desc()))

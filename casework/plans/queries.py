@@ -342,17 +342,15 @@ def status_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def case_status_trail(spark: SparkSession, root: str) -> DataFrame:
-    return _case_edits(spark, root).log.orderBy(F.col("log_id").desc())
+    return registers.case_status_trail(_case_edits(spark, root).log)
 
 
 def latest_status_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _case_edits(spark, root).log.orderBy(F.col("log_id").desc()).limit(100)
+    return registers.latest_log_rows(_case_edits(spark, root).log, 100)
 
 
 def case_edit_history(spark: SparkSession, root: str) -> DataFrame:
-    h = _case_edits(spark, root).history
-    return (h.select("case_id", "history_id", "old_status", "title", "changed_at")
-            .orderBy(F.col("case_id").asc(), F.col("history_id").desc()))
+    return registers.case_edit_history(_case_edits(spark, root).history)
 
 
 def case_status_as_of(spark: SparkSession, root: str) -> DataFrame:
@@ -375,11 +373,11 @@ def field_change_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def evidence_audit_trail(spark: SparkSession, root: str) -> DataFrame:
-    return _evidence_edits(spark, root).log.orderBy(F.col("log_id").desc())
+    return registers.evidence_audit_trail(_evidence_edits(spark, root).log)
 
 
 def latest_evidence_changes(spark: SparkSession, root: str) -> DataFrame:
-    return _evidence_edits(spark, root).log.orderBy(F.col("log_id").desc()).limit(100)
+    return registers.latest_log_rows(_evidence_edits(spark, root).log, 100)
 
 
 def evidence_status_as_of(spark: SparkSession, root: str) -> DataFrame:
