@@ -227,3 +227,51 @@ def test_check_columns_lengths_and_required(spark, sf001, feed_rows):
                 want.add((r.target, str(r.change_id), "length", f))
     got = {tuple(g) for g in Q.check_columns(spark, sf001).collect()}
     assert got == want
+
+
+def test_feed_side_of_unique_foreign_key_and_row_checks(spark, sf001, feed_rows):
+    t = {n: read_table(spark, sf001, n).toPandas() for n in
+         ("persons", "cases", "evidence", "custody_log", "lab_requests", "suspects")}
+    keys = {"cases": set(t["cases"].case_id), "evidence": set(t["evidence"].evidence_id),
+            "custody_log": set(t["custody_log"].transfer_id),
+            "lab_requests": set(t["lab_requests"].request_id),
+            "suspects": set(t["suspects"].suspect_id)}
+    persons = set(t["persons"].person_id)
+    cnics = set(t["persons"].cnic)
+    uq, fk, rr = set(), set(), set()
+    claimed, seen_cnic = {}, set()
+    for r in sorted(feed_rows, key=lambda r: r.change_id):
+        ref = str(r.change_id)
+        if r.op == "add":
+            if r.row_id is not None:
+                if r.row_id in keys.get(r.target, set()) or r.row_id in claimed.get(r.target, set()):
+                    uq.add(("feed", r.target, ref, "row_id"))
+                claimed.setdefault(r.target, set()).add(r.row_id)
+            if r.target == "suspects":
+                c = norm_text((_values(r, "suspect_values") or {}).get("cnic"), True)
+                if c is not None:
+                    if c in cnics or c in seen_cnic:
+                        uq.add(("feed", "suspects", ref, "cnic"))
+                    seen_cnic.add(c)
+            v = _values(r, STRUCTS[r.target]) if r.target in STRUCTS else None
+            v = v or {}
+            checks = {"evidence": [("case_id", keys["cases"])],
+                      "custody_log": [("evidence_id", keys["evidence"]),
+                                      ("transferred_from_id", persons),
+                                      ("transferred_to_id", persons)],
+                      "lab_requests": [("evidence_id", keys["evidence"])]}.get(r.target, [])
+            for col, parent in checks:
+                if v.get(col) is not None and v[col] not in parent:
+                    fk.add(("feed", r.target, ref, col))
+        if r.op in ("add", "edit") and r.target == "cases":
+            v = _values(r, "case_values") or {}
+            o, _ = parse_date(v.get("date_opened"))
+            c, _ = parse_date(v.get("date_closed"))
+            if o is not None and c is not None and c < o:
+                rr.add(("feed", "cases", ref, "closed_before_opened"))
+    got_uq = {tuple(g) for g in Q.check_unique(spark, sf001).collect() if g.source == "feed"}
+    got_fk = {tuple(g) for g in Q.check_foreign_keys(spark, sf001).collect() if g.source == "feed"}
+    got_rr = {tuple(g) for g in Q.check_row_rules(spark, sf001).collect() if g.source == "feed"}
+    assert got_uq == uq and uq
+    assert got_fk == fk and fk
+    assert got_rr == rr and rr
