@@ -149,10 +149,7 @@ def _evidence_reason(d: DataFrame):
 def resolve_evidence_edits(evidence: DataFrame, changes: DataFrame) -> DataFrame:
     """Every evidence edit with its decision; the case and image never change."""
     staged = stage_edits(_edits(changes, "evidence", "evidence_id"), evidence, "evidence_id",
-                         EVIDENCE_FIELDS)
-    staged = staged.join(evidence.dropDuplicates(["evidence_id"])
-                         .select("evidence_id", F.col("case_id").alias("_st_case_id")),
-                         "evidence_id", "left")
+                         EVIDENCE_FIELDS, carry=["case_id"])
     pre = (F.when(~F.col("_stored"), "unknown_key")
            .when(_date_bad("evidence"), "bad_date"))
     return resolve(staged, "evidence_id", EVIDENCE_FIELDS, pre, _evidence_reason)
@@ -285,10 +282,11 @@ def update_persons(suspects: DataFrame, persons: DataFrame, changes: DataFrame)
                                                             "threat_level", "status")
             .join(persons.dropDuplicates(["person_id"]).withColumn("_pp", F.lit(True)),
                   "person_id", "left"))
-    staged = stage_edits(edits, rows, "suspect_id", fields)
-    staged = staged.join(rows.select("suspect_id", F.col("person_id").alias("_person"),
-                                     F.coalesce(F.col("_pp"), F.lit(False)).alias("_has_person")),
-                         "suspect_id", "left")
+    staged = (stage_edits(edits, rows.withColumn("has_person", F.coalesce(F.col("_pp"), F.lit(False))),
+                          "suspect_id", fields, carry=["person_id", "has_person"])
+              .withColumnRenamed("_st_person_id", "_person")
+              .withColumn("_has_person", F.coalesce(F.col("_st_has_person"), F.lit(False)))
+              .drop("_st_has_person"))
     holders = persons.where(F.col("cnic").isNotNull()).select(
         F.col("cnic").alias("_hc"), F.col("person_id").alias("_holder"))
     other_holder = (staged.select("change_id", "_person", "cnic")

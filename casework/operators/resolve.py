@@ -43,17 +43,24 @@ def merged(f: str) -> Column:
 
 
 def stage_edits(changes: DataFrame, stored: DataFrame, key: str, fields: list[str],
-                stored_fields: dict[str, str] | None = None) -> DataFrame:
+                stored_fields: dict[str, str] | None = None,
+                carry: list[str] | None = None) -> DataFrame:
     """Attach each edit's stored row (``_st_<field>``, ``_stored``) by key.
 
+    The stored table is first reduced to the keys the edits touch (a semi join
+    against a key set bounded by the feed), so only those rows are shuffled.
+
     ``changes`` carries ``change_id, changed_at, actor, <key>`` and per field
     the supplied value ``f`` and flag ``f__sup``.  ``stored_fields`` maps a
-    field to its stored column name when they differ.
+    field to its stored column name when they differ; ``carry`` names further
+    stored columns to attach as ``_st_<column>``.
     """
     stored_fields = stored_fields or {}
-    s = (stored.dropDuplicates([key])
+    touched = changes.select(key).where(F.col(key).isNotNull()).distinct()
+    s = (stored.join(touched, key, "left_semi").dropDuplicates([key])
          .select(key, F.lit(True).alias("_stored"),
-                 *[F.col(stored_fields.get(f, f)).alias(f"_st_{f}") for f in fields]))
+                 *[F.col(stored_fields.get(f, f)).alias(f"_st_{f}") for f in fields],
+                 *[F.col(c).alias(f"_st_{c}") for c in (carry or [])]))
     return (changes.join(s, key, "left")
             .withColumn("_stored", F.coalesce(F.col("_stored"), F.lit(False))))
 
