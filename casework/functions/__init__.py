@@ -77,11 +77,6 @@ def in_list(c: Column, values) -> Column:
     return c.isNull() | c.isin(list(values))
 
 
-def violated(rule: Column) -> Column:
-    """A rule is broken only when it is known to be false."""
-    return ~F.coalesce(rule, F.lit(True))
-
-
 _DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
 _TIME_PART = r" ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$"
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from casework import schema as S
 from casework.functions import (all_digits, byte_length, clean_text, has_letter, in_list,
-                                is_blank, typed_date, violated)
+                                is_blank, typed_date)
 from casework.operators.scan import change_bucket, number_in_order
 
 # Fields of each feed target, in after-image order.
