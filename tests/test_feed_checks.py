@@ -6,6 +6,7 @@ import unicodedata
 import pandas as pd
 import pytest
 
+from casework import schema as S
 from casework.plans import queries as Q
 from casework.sources import read_table
 from sequential import norm_text, parse_date, strip, utf8_len
@@ -208,8 +209,10 @@ def test_check_columns_lengths_and_required(spark, sf001, feed_rows):
         if r.op != "add" or r.target not in STRUCTS:
             continue
         v = _values(r, STRUCTS[r.target]) or {}
+        fields = S.SCHEMAS["change_feed"][STRUCTS[r.target]].dataType.fieldNames()
         vals = {}
-        for f, raw in v.items():
+        for f in fields:
+            raw = v.get(f)
             if raw is None and f in defaults:
                 vals[f] = "default"
             elif f in dates:
