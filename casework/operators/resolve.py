@@ -29,9 +29,6 @@ from pyspark.sql import functions as F
 from casework.operators.scan import latest_before, number_in_order, change_bucket
 from casework.runtime import cut_lineage
 
-MAX_ROUNDS = 200
-
-
 def before(f: str) -> Column:
     """The field's value just before the edit."""
     return F.col(f"_b_{f}")
@@ -67,8 +64,7 @@ def stage_edits(changes: DataFrame, stored: DataFrame, key: str, fields: list[st
 
 def resolve(staged: DataFrame, key: str, fields: list[str], pre_reason: Column,
             decide: Callable[[DataFrame], Column],
-            extra: Callable[[DataFrame], DataFrame] | None = None,
-            max_rounds: int = MAX_ROUNDS) -> DataFrame:
+            extra: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Decide every edit in change order; returns the edits with their decision.
 
     ``pre_reason`` is the rejection that does not depend on earlier edits (NULL
@@ -77,6 +73,11 @@ def resolve(staged: DataFrame, key: str, fields: list[str], pre_reason: Column,
     may add columns derived from the current acceptance guess ``_acc`` (for
     rules that look across keys) before ``decide`` runs.
 
+    When decisions depend only on the key's own history (no ``extra``), a key
+    whose decisions all agree with the guess is final, so later rounds only
+    recompute the keys still changing.  The loop always ends: every round
+    settles at least the next change of every unsettled key.
+
     The result holds the input columns plus ``_acc`` (accepted), ``_reason``,
     and the ``_b_<f>`` / ``_m_<f>`` before and after values of every field.
     """
@@ -84,7 +85,8 @@ def resolve(staged: DataFrame, key: str, fields: list[str], pre_reason: Column,
     base = cut_lineage(base)
     cols = base.columns
     current = base.withColumn("_acc", F.col("_pre").isNull())
-    for _ in range(max_rounds):
+    finished: list[DataFrame] = []
+    while True:
         specs = {f"_p_{f}": (F.col("_acc") & F.col(f"{f}__sup"), F.col(f)) for f in fields}
         d = latest_before(current, key, specs)
         for f in fields:
@@ -97,10 +99,17 @@ def resolve(staged: DataFrame, key: str, fields: list[str], pre_reason: Column,
             d = extra(d)
         d = d.withColumn("_reason", F.coalesce(F.col("_pre"), decide(d)))
         d = cut_lineage(d.withColumn("_new", F.col("_reason").isNull()))
-        if d.where(F.col("_new") != F.col("_acc")).limit(1).count() == 0:
-            return d.drop("_new")
+        changing = d.where(F.col("_new") != F.col("_acc"))
+        if changing.limit(1).count() == 0:
+            out = d.drop("_new")
+            for part in finished:
+                out = out.unionByName(part)
+            return out
+        if extra is None:
+            keys = changing.select(key).distinct()
+            finished.append(d.join(keys, key, "left_anti").drop("_new"))
+            d = d.join(keys, key, "left_semi")
         current = d.select(*cols, F.col("_new").alias("_acc"))
-    raise RuntimeError("edit decisions did not settle; raise max_rounds")
 
 
 def final_rows(stored: DataFrame, resolved: DataFrame, key: str, fields: list[str],
