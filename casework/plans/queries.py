@@ -458,7 +458,8 @@ def _stream_edits(spark: SparkSession, root: str, kind: str) -> DataFrame:
     feed_ = changes_stream.feed_stream(spark, f"{root.rstrip('/')}/change_feed*.parquet")
     q = changes_stream.start_edit_stream(spark, feed_, base, f"{out}/state", f"{out}/checkpoint", kind)
     q.awaitTermination()
-    return changes_stream.current_table(spark, f"{out}/state", base)
+    return changes_stream.current_table(spark, f"{out}/state", base,
+                                        "case_id" if kind == "cases" else "evidence_id")
 
 
 def stream_case_edits(spark: SparkSession, root: str) -> DataFrame:

@@ -39,7 +39,8 @@ def test_case_edit_stream_equals_batch_with_history_and_log(spark, sf001):
         src = stream.feed_stream(spark, f"{inbox}/*/*.parquet", files_per_batch=1)
         stream.start_edit_stream(spark, src, cases, state, ckpt, "cases").awaitTermination()
     batch = edits.edit_cases(cases, feed)
-    assert diff(stream.current_table(spark, state, cases).collect(), batch.table.collect()) is None
+    got = stream.current_table(spark, state, cases, "case_id").collect()
+    assert diff(got, batch.table.collect()) is None
     hist_schema = batch.history.schema.simpleString()[len("struct<"):-1].replace(":", " ")
     log_schema = batch.log.schema.simpleString()[len("struct<"):-1].replace(":", " ")
     got_hist = stream.appended(spark, state, "history", hist_schema)
