@@ -55,6 +55,22 @@ def apply_change_feed(t: dict[str, DataFrame], change_feed: DataFrame,
                       id_offsets: dict[str, int] | None = None) -> dict[str, DataFrame]:
     """Apply a change feed to the stored tables; returns every output table.
 
+    See :func:`apply_change_feed_with_keys`, which also names the changed keys.
+    """
+    return apply_change_feed_with_keys(t, change_feed, id_offsets)[0]
+
+
+# Key of each table a change can alter.
+CHANGED_KEYS = {"persons": "person_id", "suspects": "suspect_id", "cases": "case_id",
+                "evidence": "evidence_id", "custody_log": "transfer_id",
+                "lab_requests": "request_id"}
+
+
+def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
+                                id_offsets: dict[str, int] | None = None
+                                ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Apply a change feed; returns the output tables and, per altered table, its changed keys.
+
     Order: inserts (cases, evidence, transfers, lab requests, new suspects),
     then edits (cases, evidence, lab requests, suspects), then deletes
     (evidence before cases, then suspects).  ``id_offsets`` continues history
@@ -73,9 +89,14 @@ def apply_change_feed(t: dict[str, DataFrame], change_feed: DataFrame,
 
     ins = inserts.insert_rows(t, allowed)
     reg = inserts.register_persons(t["persons"], t["suspects"], allowed)
+    # Only the new rows are materialised; the stored part of each table stays a scan.
     cur = dict(t)
-    cur.update({k: cut_lineage(v) for k, v in ins.tables.items()})
-    cur["persons"], cur["suspects"] = cut_lineage(reg.persons), cut_lineage(reg.suspects)
+    for name, rows in ins.new_rows.items():
+        cur[name] = t[name].unionByName(cut_lineage(rows))
+    new_persons = cut_lineage(reg.persons.join(t["persons"], "person_id", "left_anti"))
+    new_suspects = cut_lineage(reg.suspects.join(t["suspects"], "suspect_id", "left_anti"))
+    cur["persons"] = t["persons"].unionByName(new_persons)
+    cur["suspects"] = t["suspects"].unionByName(new_suspects)
 
     ce = edits.edit_cases(cur["cases"], allowed)
     ee = edits.edit_evidence(cur["evidence"], allowed)
@@ -104,7 +125,28 @@ def apply_change_feed(t: dict[str, DataFrame], change_feed: DataFrame,
     out["evidence_audit_log"] = shift(ee.log, "log_id", "evidence_audit_log")
     out["rejects"] = _rejects(denied, log_rejects, ins.rejects, reg.rejects, ce.rejects,
                               ee.rejects, lr.rejects, up.rejects, blocked)
-    return out
+
+    def keys(name: str, *frames: DataFrame) -> DataFrame:
+        k = CHANGED_KEYS[name]
+        return reduce(lambda a, b: a.unionByName(b), [f.select(k) for f in frames]).distinct()
+
+    def accepted(res: edits.EditResult, key: str, alias: str | None = None) -> DataFrame:
+        return res.decisions.where("_acc").select(F.col(key).alias(alias or key))
+
+    changed = {
+        "cases": keys("cases", ins.new_rows["cases"], accepted(ce, "case_id"),
+                      dr.deleted["cases"]),
+        "evidence": keys("evidence", ins.new_rows["evidence"], accepted(ee, "evidence_id"),
+                         dr.deleted["evidence"]),
+        "custody_log": keys("custody_log", ins.new_rows["custody_log"]),
+        "lab_requests": keys("lab_requests", ins.new_rows["lab_requests"],
+                             accepted(lr, "request_id")),
+        "persons": keys("persons", new_persons, accepted(up, "_person", "person_id"),
+                        dp.deleted["persons"]),
+        "suspects": keys("suspects", new_suspects, accepted(up, "suspect_id"),
+                         dp.deleted["suspects"]),
+    }
+    return out, changed
 
 
 def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str) -> DataFrame:
