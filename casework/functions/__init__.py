@@ -37,6 +37,16 @@ def clean_text(c: Column, strip: bool) -> Column:
     return F.when(is_blank(c), F.lit(None).cast("string")).otherwise(ustrip(c) if strip else c)
 
 
+def instant(value) -> Column:
+    """A timestamp-without-time-zone literal, independent of any time-zone setting.
+
+    ``value`` is a ``datetime`` or ``yyyy-MM-dd[ HH:mm:ss]`` text; it is cast
+    from text, so neither the Python process's zone nor the session's applies.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")
+
+
 def day(c: Column) -> Column:
     """A timestamp as ``yyyy-MM-dd`` text (NULL stays NULL)."""
     return F.date_format(c, "yyyy-MM-dd")

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casework.functions import DASH, collapse_space, day, severity_name, severity_rank
+from casework.functions import DASH, collapse_space, day, instant, severity_name, severity_rank
 from casework.operators.scan import number_in_order
 
 
@@ -196,7 +196,7 @@ def stale_open_cases(cases: DataFrame, evidence: DataFrame, clues: DataFrame,
              .unionByName(clues.select("case_id", F.col("discovery_date").alias("_t")))
              .unionByName(assignments.select("case_id", F.col("assigned_date").alias("_t")))
              .groupBy("case_id").agg(F.max("_t").alias("_child")))
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = instant(as_of)
     open_cases = cases.where(F.col("current_status") == "OPEN").select("case_id", "title",
                                                                         "date_opened")
     out = (open_cases.join(times, "case_id", "left")

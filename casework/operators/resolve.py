@@ -26,7 +26,8 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from casework.operators.scan import latest_before, number_in_order, change_bucket
+from casework.functions import instant
+from casework.operators.scan import change_bucket, latest_before, number_in_order
 from casework.runtime import cut_lineage
 
 def before(f: str) -> Column:
@@ -144,7 +145,7 @@ def as_of(stored: DataFrame, resolved: DataFrame, key: str, at, values: dict[str
     before ``at`` gives the values; with none, the stored values and a NULL
     ``last_change_id``.
     """
-    t = F.lit(at).cast("timestamp_ntz")
+    t = instant(at)
     last = (resolved.where(F.col("_acc") & (F.col("changed_at") <= t)).groupBy(key)
             .agg(F.max(F.struct("change_id", *[merged(f).alias(f) for f in values])).alias("_l")))
     out = stored.select(key, *set(stored_values.values())).join(last, key, "left")
