@@ -1,4 +1,4 @@
-"""Plain sequential re-implementations used as test oracles.
+"""Plain sequential re-implementations that the tests compare the Spark jobs with.
 
 They apply the same rules one change at a time, in change order, over
 pandas frames collected from small test tables; the Spark operators must
@@ -204,7 +204,7 @@ def _normalized(r, target):
     return v, out, bad
 
 
-def insert_oracle(tables: dict, feed: pd.DataFrame):
+def sequential_inserts(tables: dict, feed: pd.DataFrame):
     """Accepted adds (change_id, target, new_id) computed one change at a time."""
     adds = feed[feed.op == "add"].drop_duplicates("change_id").sort_values("change_id")
     stored = {t: set(int(x) for x in tables[t][KEY_OF[t]].dropna()) for t in KEY_OF}

@@ -1,16 +1,16 @@
-"""Inserts and registrations against one-change-at-a-time oracles."""
+"""Inserts and registrations against one-change-at-a-time re-implementations."""
 
 from casework.operators import inserts
 from casework.sources import read_table
-from sequential import insert_oracle
+from sequential import sequential_inserts
 
 
-def test_insert_rows_equal_sequential_oracle(spark, sf001):
+def test_insert_rows_equal_sequential_inserts(spark, sf001):
     names = ["cases", "evidence", "custody_log", "lab_requests", "persons", "suspects"]
     t = {n: read_table(spark, sf001, n) for n in names}
     feed = read_table(spark, sf001, "change_feed")
     got = sorted(tuple(r) for r in inserts.insert_rows(t, feed).accepted.collect())
-    want = sorted(insert_oracle({n: t[n].toPandas() for n in names}, feed.toPandas()))
+    want = sorted(sequential_inserts({n: t[n].toPandas() for n in names}, feed.toPandas()))
     assert got == want and len(want) > 0
 
 
