@@ -79,7 +79,8 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
     offsets = id_offsets or {}
     changes = cut_lineage(feed.dedupe_feed(change_feed))
     auth = feed.authorize_requests(changes, t["users"])
-    allowed = changes.join(auth.where("allowed").select("change_id"), "change_id", "left_semi")
+    allowed = cut_lineage(changes.join(auth.where("allowed").select("change_id"), "change_id",
+                                       "left_semi"))
     denied = (auth.where(~F.col("allowed")).join(changes.select("change_id", "target"), "change_id")
               .select("change_id", "target", F.col("reason").alias("rule")))
     guard = feed.guard_append_only(allowed)
@@ -146,7 +147,7 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
         "suspects": keys("suspects", new_suspects, accepted(up, "suspect_id"),
                          dp.deleted["suspects"]),
     }
-    return out, changed
+    return out, {name: cut_lineage(k) for name, k in changed.items()}
 
 
 def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str) -> DataFrame:
