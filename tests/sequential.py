@@ -73,6 +73,7 @@ def fold_case_edits(cases: pd.DataFrame, feed: pd.DataFrame):
     edits = feed[(feed.target == "cases") & (feed.op == "edit")].drop_duplicates("change_id")
     edits = edits.sort_values("change_id")
     accepted, history, log = [], [], []
+    RESULTS.clear()
     for r in edits.itertuples(index=False):
         if r.row_id is None or pd.isna(r.row_id) or int(r.row_id) not in state:
             continue
@@ -110,9 +111,14 @@ def fold_case_edits(cases: pd.DataFrame, feed: pd.DataFrame):
         if st != cur["current_status"]:
             log.append((r.change_id, key, st))
         state[key] = new
+        RESULTS[r.change_id] = (key, r.changed_at, dict(new))
     return state, accepted, history, log
 
 
+# Resulting row after each accepted case edit of the last fold: change_id -> (case, time, row).
+RESULTS: dict = {}
+
+
 THREATS = {"LOW", "MEDIUM", "HIGH", "CRITICAL"}
 SUSPECT_STATUSES = {"ACTIVE", "CLEARED", "ARRESTED", "RELEASED"}
 _CNIC = re.compile(r"[0-9]{5}-[0-9]{7}-[0-9]")

@@ -40,3 +40,25 @@ def test_suspect_edits_equal_sequential_fold(spark, sf001):
     want = {k: (v["full_name"], v["cnic"], v["contact_number"], v["address"], v["threat_level"],
                 v["status"]) for k, v in state.items()}
     assert final == want
+
+
+def test_case_status_as_of_equals_sequential_fold(spark, sf001):
+    import datetime as dt
+
+    import pandas as pd
+
+    import sequential
+    from casework.plans import queries as Q
+    cases = read_table(spark, sf001, "cases")
+    feed = read_table(spark, sf001, "change_feed")
+    stored = cases.toPandas()
+    fold_case_edits(stored, feed.toPandas())
+    at = dt.datetime(2026, 12, 1)
+    want = {int(r.case_id): (r.current_status, None) for r in stored.itertuples(index=False)}
+    for change_id in sorted(sequential.RESULTS):
+        key, when, row = sequential.RESULTS[change_id]
+        if pd.Timestamp(when).to_pydatetime() <= at:
+            want[key] = (row["current_status"], change_id)
+    got = {r.case_id: (r.status_as_of, r.last_change_id)
+           for r in Q.case_status_as_of(spark, sf001).collect()}
+    assert got == want
