@@ -23,3 +23,36 @@ def test_inserted_rows_land_in_their_tables(spark, sf001):
                       ("custody_log", "transfer_id"), ("lab_requests", "request_id")]:
         assert res.tables[name].count() == t[name].count() + per_target.get(name, 0)
         assert res.tables[name].select(key).distinct().count() == res.tables[name].count()
+
+
+def test_register_persons_equal_sequential_registrations(spark, sf001):
+    import re
+
+    from casework.operators import inserts as ins
+    from sequential import SUSPECT_STATUSES, THREATS, norm_text, utf8_len
+    persons = read_table(spark, sf001, "persons")
+    suspects = read_table(spark, sf001, "suspects")
+    feed = read_table(spark, sf001, "change_feed")
+    p, s, f = persons.toPandas(), suspects.toPandas(), feed.toPandas()
+    held = set(p.cnic)
+    next_person, next_suspect = int(p.person_id.max()) + 1, int(s.suspect_id.max()) + 1
+    want = []
+    adds = f[(f.target == "suspects") & (f.op == "add")].drop_duplicates("change_id")
+    for r in adds.sort_values("change_id").itertuples(index=False):
+        v = r.suspect_values.asDict() if r.suspect_values is not None else {}
+        name, cnic = norm_text(v.get("full_name"), True), norm_text(v.get("cnic"), True)
+        contact, address = norm_text(v.get("contact_number"), False), norm_text(v.get("address"), False)
+        threat = norm_text(v.get("threat_level"), False)
+        status = norm_text(v.get("status"), False) if v.get("status") is not None else "ACTIVE"
+        ok = (name is not None and utf8_len(name) <= 100 and any(c.isalpha() for c in name)
+              and cnic is not None and re.fullmatch(r"[0-9]{5}-[0-9]{7}-[0-9]", cnic)
+              and (contact is None or utf8_len(contact) <= 20)
+              and (address is None or utf8_len(address) <= 255)
+              and (threat is None or threat in THREATS)
+              and (status is None or status in SUSPECT_STATUSES) and cnic not in held)
+        if ok:
+            held.add(cnic)
+            want.append((r.change_id, next_person, next_suspect))
+            next_person, next_suspect = next_person + 1, next_suspect + 1
+    got = sorted(tuple(x) for x in ins.register_persons(persons, suspects, feed).accepted.collect())
+    assert got == want and want
