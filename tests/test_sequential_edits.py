@@ -62,3 +62,47 @@ def test_case_status_as_of_equals_sequential_fold(spark, sf001):
     got = {r.case_id: (r.status_as_of, r.last_change_id)
            for r in Q.case_status_as_of(spark, sf001).collect()}
     assert got == want
+
+
+def test_lab_request_updates_equal_sequential_fold(spark, sf001):
+    import pandas as pd
+
+    from sequential import LAB, norm_text, parse_date
+    lab = read_table(spark, sf001, "lab_requests")
+    evidence = read_table(spark, sf001, "evidence")
+    feed = read_table(spark, sf001, "change_feed")
+    fields = ["evidence_id", "analysis_type", "requested_by", "request_date", "status"]
+    state = {int(r.request_id): {f: (None if pd.isna(getattr(r, f)) else getattr(r, f))
+                                 for f in fields}
+             for r in lab.toPandas().itertuples(index=False)}
+    for row in state.values():
+        if row["request_date"] is not None:
+            row["request_date"] = pd.Timestamp(row["request_date"]).to_pydatetime()
+    known_evidence = set(int(x) for x in evidence.toPandas().evidence_id)
+    f = feed.toPandas()
+    edits_ = f[(f.target == "lab_requests") & (f.op == "edit")].drop_duplicates("change_id")
+    for r in edits_.sort_values("change_id").itertuples(index=False):
+        if r.row_id is None or pd.isna(r.row_id) or int(r.row_id) not in state:
+            continue
+        v = r.lab_values.asDict() if r.lab_values is not None else {}
+        new = dict(state[int(r.row_id)])
+        if v.get("evidence_id") is not None:
+            if v["evidence_id"] not in known_evidence:
+                continue
+            new["evidence_id"] = v["evidence_id"]
+        bad = False
+        if v.get("request_date") is not None:
+            new["request_date"], bad = parse_date(v["request_date"])
+        if bad:
+            continue
+        for fld in ("analysis_type", "requested_by", "status"):
+            if v.get(fld) is not None:
+                new[fld] = norm_text(v[fld], False)
+        if new["requested_by"] is None or new["analysis_type"] is None:
+            continue
+        if new["status"] is not None and new["status"] not in LAB:
+            continue
+        state[int(r.row_id)] = new
+    got = {r.request_id: tuple(getattr(r, f2) for f2 in fields)
+           for r in edits.update_rows(lab, evidence, feed).table.collect()}
+    assert got == {k: tuple(v[f2] for f2 in fields) for k, v in state.items()}
