@@ -44,3 +44,17 @@ def test_every_rejected_change_has_a_reason(applied):
     _, after = applied
     assert after["rejects"].where(F.col("rule").isNull()).count() == 0
     assert after["rejects"].select("change_id").distinct().count() == after["rejects"].count()
+
+
+def test_published_reports_hold_each_report_whole(spark, sf001):
+    from casework.plans import queries as Q
+    got = {r.report_name: r.n_rows for r in Q.publish_reports(spark, sf001).collect()}
+    assert set(got) == set(publish.REPORTS)
+    for name in publish.REPORTS:
+        assert got[name] == getattr(Q, name)(spark, sf001).count(), name
+
+
+def test_loader_counts_add_up(spark, sf001):
+    from casework.plans import queries as Q
+    for r in Q.load_case_tables(spark, sf001).collect():
+        assert r.rows_read == r.rows_loaded + r.rows_quarantined, r.table_name
