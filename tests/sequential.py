@@ -274,3 +274,49 @@ def sequential_inserts(tables: dict, feed: pd.DataFrame):
         else:
             out.append((r.change_id, t, assigned[r.change_id]))
     return out
+
+
+EVIDENCE_FIELDS = ["type", "description", "collected_by", "collection_date", "status"]
+
+
+def fold_evidence_edits(evidence: pd.DataFrame, feed: pd.DataFrame):
+    """Evidence edits one at a time.
+
+    Returns (final rows by id, number of accepted edits, field log rows,
+    change_id -> (evidence_id, changed_at, resulting row)).
+    """
+    state = {}
+    for r in evidence.itertuples(index=False):
+        row = {f: (None if pd.isna(getattr(r, f)) else getattr(r, f)) for f in EVIDENCE_FIELDS}
+        if row["collection_date"] is not None:
+            row["collection_date"] = pd.Timestamp(row["collection_date"]).to_pydatetime()
+        state[int(r.evidence_id)] = row
+    edits = feed[(feed.target == "evidence") & (feed.op == "edit")].drop_duplicates("change_id")
+    log, results, n_history = [], {}, 0
+    for r in edits.sort_values("change_id").itertuples(index=False):
+        if r.row_id is None or pd.isna(r.row_id) or int(r.row_id) not in state:
+            continue
+        key = int(r.row_id)
+        cur = state[key]
+        v = r.evidence_values.asDict() if r.evidence_values is not None else {}
+        new = dict(cur)
+        bad = False
+        if v.get("collection_date") is not None:
+            new["collection_date"], bad = parse_date(v["collection_date"])
+        for fld in ("type", "collected_by", "status"):
+            if v.get(fld) is not None:
+                new[fld] = norm_text(v[fld], False)
+        if v.get("description") is not None:
+            new["description"] = norm_text(v["description"], True)
+        t = new["type"]
+        if (bad or t is None or utf8_len(t) > 50 or utf8_len(new["description"] or "") > 500
+                or utf8_len(new["collected_by"] or "") > 100
+                or (new["status"] is not None and new["status"] not in EVIDENCE_STATUSES)):
+            continue
+        n_history += 1
+        for name, fld in (("STATUS", "status"), ("TYPE", "type"), ("COLLECTED_BY", "collected_by")):
+            if new[fld] != cur[fld]:
+                log.append((key, name, cur[fld], new[fld]))
+        state[key] = new
+        results[r.change_id] = (key, r.changed_at, dict(new))
+    return state, n_history, log, results

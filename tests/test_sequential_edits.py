@@ -109,50 +109,36 @@ def test_lab_request_updates_equal_sequential_fold(spark, sf001):
 
 
 def test_evidence_edits_and_field_log_equal_sequential_fold(spark, sf001):
-    import pandas as pd
-
-    from sequential import EVIDENCE_STATUSES, norm_text, parse_date, utf8_len
+    from sequential import EVIDENCE_FIELDS, fold_evidence_edits
     evidence = read_table(spark, sf001, "evidence")
     feed = read_table(spark, sf001, "change_feed")
-    fields = ["type", "description", "collected_by", "collection_date", "status"]
-    state = {}
-    for r in evidence.toPandas().itertuples(index=False):
-        row = {f: (None if pd.isna(getattr(r, f)) else getattr(r, f)) for f in fields}
-        if row["collection_date"] is not None:
-            row["collection_date"] = pd.Timestamp(row["collection_date"]).to_pydatetime()
-        state[int(r.evidence_id)] = row
-    f = feed.toPandas()
-    edits_ = f[(f.target == "evidence") & (f.op == "edit")].drop_duplicates("change_id")
-    log, n_history = [], 0
-    for r in edits_.sort_values("change_id").itertuples(index=False):
-        if r.row_id is None or pd.isna(r.row_id) or int(r.row_id) not in state:
-            continue
-        key = int(r.row_id)
-        cur = state[key]
-        v = r.evidence_values.asDict() if r.evidence_values is not None else {}
-        new = dict(cur)
-        bad = False
-        if v.get("collection_date") is not None:
-            new["collection_date"], bad = parse_date(v["collection_date"])
-        for fld in ("type", "collected_by", "status"):
-            if v.get(fld) is not None:
-                new[fld] = norm_text(v[fld], False)
-        if v.get("description") is not None:
-            new["description"] = norm_text(v["description"], True)
-        t = new["type"]
-        if (bad or t is None or utf8_len(t) > 50 or utf8_len(new["description"] or "") > 500
-                or utf8_len(new["collected_by"] or "") > 100
-                or (new["status"] is not None and new["status"] not in EVIDENCE_STATUSES)):
-            continue
-        n_history += 1
-        for name, fld in (("STATUS", "status"), ("TYPE", "type"), ("COLLECTED_BY", "collected_by")):
-            if new[fld] != cur[fld]:
-                log.append((key, name, cur[fld], new[fld]))
-        state[key] = new
+    state, n_history, log, _ = fold_evidence_edits(evidence.toPandas(), feed.toPandas())
     res = edits.edit_evidence(evidence, feed)
-    got = {r.evidence_id: tuple(getattr(r, f2) for f2 in fields) for r in res.table.collect()}
-    assert got == {k: tuple(v[f2] for f2 in fields) for k, v in state.items()}
+    got = {r.evidence_id: tuple(getattr(r, f) for f in EVIDENCE_FIELDS) for r in res.table.collect()}
+    assert got == {k: tuple(v[f] for f in EVIDENCE_FIELDS) for k, v in state.items()}
     assert res.history.count() == n_history
     got_log = [(r.evidence_id, r.field_changed, r.old_value, r.new_value)
                for r in res.log.orderBy("log_id").collect()]
     assert got_log == log
+
+
+def test_evidence_status_as_of_equals_sequential_fold(spark, sf001):
+    import datetime as dt
+
+    import pandas as pd
+
+    from casework.plans import queries as Q
+    from sequential import fold_evidence_edits
+    evidence = read_table(spark, sf001, "evidence")
+    stored = evidence.toPandas()
+    _, _, _, results = fold_evidence_edits(stored, read_table(spark, sf001, "change_feed").toPandas())
+    at = dt.datetime(2026, 12, 1)
+    want = {int(r.evidence_id): (r.type, None if pd.isna(r.status) else r.status, None)
+            for r in stored.itertuples(index=False)}
+    for change_id in sorted(results):
+        key, when, row = results[change_id]
+        if pd.Timestamp(when).to_pydatetime() <= at:
+            want[key] = (row["type"], row["status"], change_id)
+    got = {r.evidence_id: (r.type_as_of, r.status_as_of, r.last_change_id)
+           for r in Q.evidence_status_as_of(spark, sf001).collect()}
+    assert got == want
