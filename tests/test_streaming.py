@@ -55,3 +55,13 @@ def test_unparseable_dates_are_recorded_as_violations(spark, sf001):
     want = {str(r.change_id) for r in quality.normalize_input(read_table(spark, sf001, "change_feed"))
             .where(F.size("bad_fields") > 0).collect()}
     assert got == want and got
+
+
+def test_custody_stream_over_the_stored_feed_equals_batch_inserts(spark, sf001):
+    from casework.operators import inserts
+    from casework.plans import queries as Q
+    names = ["cases", "evidence", "custody_log", "lab_requests", "persons", "suspects"]
+    t = {n: read_table(spark, sf001, n) for n in names}
+    want = inserts.insert_rows(t, read_table(spark, sf001, "change_feed")).tables["custody_log"]
+    got = Q.stream_custody_transfers(spark, sf001)
+    assert diff(got.collect(), want.collect()) is None
