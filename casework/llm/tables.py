@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,3 +68,29 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     joined = keyed.join(names, (keyed[sha] == names[other_sha])
                         & keyed["doc_id"].eqNullSafe(names[other_id]), "left_semi")
     return joined.dropDuplicates([sha, "doc_id"]).drop(sha)
+
+
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[pd.DataFrame], pd.DataFrame],
+               schema: str) -> DataFrame:
+    """Apply a function to the rows of each value of ``keys``, many small groups at a time.
+
+    Groups must be small enough for a task's memory.
+    """
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: list[pd.DataFrame] = []
+
+        def groups(part: pd.DataFrame, cuts: np.ndarray) -> Iterator[pd.DataFrame]:
+            out = [function(part.iloc[a:b].reset_index(drop=True)) for a, b in zip([0, *cuts], cuts)]
+            if out:
+                yield pd.concat(out)
+
+        for batch in batches:
+            part = pd.concat([*waiting, batch], ignore_index=True)
+            ids = part[keys].to_numpy()
+            cuts = np.flatnonzero((ids[1:] != ids[:-1]).any(axis=1)) + 1
+            yield from groups(part, cuts)
+            waiting = [part.iloc[cuts[-1]:] if len(cuts) else part]
+        if waiting and len(waiting[0]):
+            yield from groups(waiting[0], np.array([len(waiting[0])]))
+
+    return df.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(run, schema)
