@@ -2,11 +2,11 @@
 
 In every run a document follows a few of its shingles, chosen by a hash that all
 documents share, and meets those that chose the same ones.  Alike documents
-choose alike; others hardly ever meet.  Groups that stay too large are split
-again by further shingles, small ones are compared in full.  Runs are repeated
-until a pair at the threshold is missed with no more than the allowed
-probability.  Groups that no choice can split, such as thousands of near copies,
-are compared block by block, so no task ever holds one whole.
+choose alike; others hardly ever meet.  Small groups are compared by their
+signatures; large ones are split again by several sampled shingles at once.
+Runs are repeated until a pair at the threshold is missed with no more than the
+allowed probability.  What may be alike is then compared in full, shingle by
+shingle and block by block, so no task ever holds a large group whole.
 """
 
 from __future__ import annotations
@@ -24,10 +24,13 @@ from pyspark.sql import functions as F
 from casework.llm.components import connected, forest
 from casework.llm.tables import keep_rows, map_groups, stored, text_of
 
-#: Expected shingles that a document follows in a run, and how often a large group is split anew.
-CHOICES, SPLITS = 2.0, 2
+#: Expected shingles that a document follows in a run.
+CHOICES = 2.0
+#: Sampled shingles in a signature, how many split a large group at once, and how far signatures may
+#: fall short of the similarity, which is over three standard deviations of what they estimate.
+SLOTS, TOGETHER, SHORT = 64, 3, 0.2
 #: Documents compared at once.
-BLOCK = 1024
+BLOCK = 2048
 REMEMBERED = 400_000
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], dtype=np.uint64)
 LINKS = "rep long, links long, root long"
@@ -82,24 +85,37 @@ def runs_for(similarity: float, recall: float) -> int:
     return math.ceil(-math.log(1 - recall) / (CHOICES * similarity))
 
 
-def shared_counts(sets: list[np.ndarray]) -> np.ndarray:
-    """Sizes of all pairwise intersections, by products of membership matrices."""
-    flat = np.concatenate(sets)
+def signature(shingles: np.ndarray) -> np.ndarray:
+    """The smallest shingle in each of ``SLOTS`` ranges; an empty range takes the next one's."""
+    limits = (np.arange(SLOTS + 1, dtype=np.float64) * (2.0 ** 64 / SLOTS)).clip(max=2.0 ** 64 - 4096).astype(np.uint64)
+    first = np.searchsorted(shingles, limits)
+    # Beyond a range's own shingles, the search has already found the next range's first.
+    chosen = shingles[first[:-1] % len(shingles)]
+    return ((chosen >> np.uint64(20)) ^ np.arange(SLOTS, dtype=np.uint64) * (first[1:] == first[:-1])).astype("<u4")
+
+
+def splits_for(similarity: float, recall: float) -> int:
+    """Splits of a large group after which a pair at the threshold has stayed together once."""
+    return min(SLOTS // TOGETHER, math.ceil(math.log(1 - recall) / math.log(1 - similarity ** TOGETHER)))
+
+
+def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """Sizes of the intersections of every left with every right set, by products of membership matrices."""
+    sets = left + right
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    _, column, seen = np.unique(flat, return_inverse=True, return_counts=True)
+    _, column, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     often = seen > 1
-    place = np.cumsum(often) - 1
     use = often[column]
-    row, column = row[use], place[column[use]]
-    out = np.zeros((len(sets), len(sets)), dtype=np.float32)
+    row, column = row[use], (np.cumsum(often) - 1)[column[use]]
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    step = max(64, 2_000_000 // len(sets))
-    for low in range(0, int(often.sum()), step):
+    out = np.zeros((len(left), len(right)), dtype=np.float32)
+    total, step = int(often.sum()), max(64, 4_000_000 // len(sets))
+    for low in range(0, total, step):
         a, b = np.searchsorted(column, [low, low + step])
-        member = np.zeros((len(sets), min(step, int(often.sum()) - low)), dtype=np.float32)
+        member = np.zeros((len(sets), min(step, total - low)), dtype=np.float32)
         member[row[a:b], column[a:b] - low] = 1
-        out += member @ member.T
+        out += member[:len(left)] @ member[len(left):].T
     return out
 
 
@@ -111,26 +127,79 @@ def _compared(groups: DataFrame, sets: DataFrame, similarity: float) -> DataFram
     sizes = groups.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     others = F.sequence(F.lit(0), F.col("blocks") - 1)
     tasks = (groups.join(sizes, "group").withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int"))
-             .select("group", "rep", "block", F.explode(others).alias("other"))
-             .select("group", "rep", "block", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
+             .join(sets, "rep").withColumn("other", F.explode(others))
+             .select("group", "rep", "copies", "shingles", "block", F.least("block", "other").alias("i"),
+                     F.greatest("block", "other").alias("j")))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values("rep", ignore_index=True)
-        rep, block = part["rep"].to_numpy(), part["block"].to_numpy()
+        rep, copies, block = (part[c].to_numpy() for c in ("rep", "copies", "block"))
+        i, j = part["i"].iloc[0], part["j"].iloc[0]
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
+        links = np.zeros(len(part), dtype=np.int64)
+        if not len(left) or not len(right):
+            return pd.DataFrame({"rep": rep[:0], "links": links[:0], "root": rep[:0]})
         sets = [np.frombuffer(s, dtype="<u8") for s in part["shingles"]]
-        size = np.array([len(s) for s in sets])
-        shared = shared_counts(sets)
-        near = shared >= np.float64(similarity) * (size[:, None] + size - shared) - 1e-6
-        np.fill_diagonal(near, False)
-        if part["i"].iloc[0] != part["j"].iloc[0]:
-            near &= block[:, None] != block
-        links = near @ part["copies"].to_numpy()
-        a, b = np.nonzero(np.triu(near))
-        root = forest(len(part), [(a, b)])
+        size = np.array([len(s) for s in sets], dtype=np.float32)
+        shared = shared_counts([sets[k] for k in left], [sets[k] for k in right])
+        near = shared * np.float32(1 + 1 / similarity) >= size[left, None] + size[right] - 1e-3
+        if i == j:
+            near &= left[:, None] < right
+        links[left] += near @ copies[right]
+        links[right] += copies[left] @ near
+        a, b = np.nonzero(near)
+        root = forest(len(part), [(left[a], right[b])])
         hit = links > 0
         return pd.DataFrame({"rep": rep[hit], "links": links[hit], "root": rep[root[hit]]})
 
-    return map_groups(tasks.join(sets, "rep"), ["group", "i", "j"], compare, LINKS)
+    return map_groups(tasks, ["group", "i", "j"], compare, LINKS)
+
+
+def _candidates(distinct: DataFrame, similarity: float, recall: float) -> DataFrame:
+    """Pairs (a, b) that connect all texts that may be alike; columns of ``distinct``: rep, paths, signature."""
+    def met(members: DataFrame) -> DataFrame:
+        sizes = members.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+        return stored(members.join(sizes, "path"), "path-members")
+
+    def lists(members: DataFrame) -> DataFrame:
+        return (members.where(F.col("n") <= BLOCK).groupBy("path")
+                .agg(F.sort_array(F.collect_list("rep")).alias("reps")).select("reps"))
+
+    members = met(distinct.select("rep", F.explode("paths").alias("path")))
+    crowded = members.where(F.col("n") > BLOCK).select("rep").distinct()
+    splits = splits_for(similarity, recall)
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if len(batch):
+                slots = np.stack([np.frombuffer(s, dtype="<u4") for s in batch["signature"]]).astype(np.uint64)
+                paths = np.zeros((len(batch), splits), dtype=np.uint64)
+                for k in range(TOGETHER):
+                    paths = mixed(paths + slots[:, k * splits:(k + 1) * splits], k)
+                paths = mixed(paths + np.arange(splits, dtype=np.uint64), 9)
+                yield pd.DataFrame({"rep": np.repeat(batch["rep"].to_numpy(), splits), "path": paths.view(np.int64).ravel()})
+
+    again = met(distinct.join(crowded, "rep", "left_semi").select("rep", "signature")
+                .mapInPandas(split, "rep long, path long"))
+    # Members of a group that is still large agree in several sampled shingles; the full comparison will tell.
+    crowds = again.where(F.col("n") > BLOCK)
+    leaders = crowds.groupBy("path").agg(F.min("rep").alias("b"))
+    loose = crowds.join(leaders, "path").select(F.col("rep").alias("a"), "b")
+
+    def alike(part: pd.DataFrame) -> pd.DataFrame:
+        slots = np.stack([np.frombuffer(s, dtype="<u4") for s in part["signature"]])
+        equal = np.zeros((len(part), len(part)), dtype=np.uint8)
+        for column in slots.T:
+            equal += column[:, None] == column
+        a, b = np.nonzero(np.triu(equal >= SLOTS * (similarity - SHORT), 1))
+        rep, root = part["rep"].to_numpy(), forest(len(part), [(a, b)])
+        moved = root != np.arange(len(part))
+        return pd.DataFrame({"a": rep[moved], "b": rep[root[moved]]})
+
+    groups = (lists(members).unionByName(lists(again)).distinct()
+              .select(F.xxhash64("reps").alias("group"), F.explode("reps").alias("rep"))
+              .join(distinct.select("rep", "signature"), "rep"))
+    return map_groups(groups, ["group"], alike, "a long, b long").unionByName(loose)
 
 
 def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, recall: float = 0.999) -> DataFrame:
@@ -143,7 +212,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, reca
     """
     runs = runs_for(similarity, recall)
 
-    @F.pandas_udf("digest binary, paths array<long>")
+    @F.pandas_udf("digest binary, paths array<long>, signature binary")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(words)
         for batch in batches:
@@ -151,24 +220,23 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, reca
             for text in batch:
                 shingles = shingler(text)
                 paths = np.concatenate([chosen_paths(shingles, run + 1) for run in range(runs)])
-                out.append((hashlib.md5(shingles.tobytes()).digest() if len(shingles) else None, paths.view(np.int64)))
-            yield pd.DataFrame(out, columns=["digest", "paths"])
+                out.append((hashlib.md5(shingles.tobytes()).digest(), paths.view(np.int64), signature(shingles).tobytes())
+                           if len(shingles) else (None, None, None))
+            yield pd.DataFrame(out, columns=["digest", "paths", "signature"])
 
     text = text_of(docs)
     rows = stored(docs.select(docs["doc_id"].cast("long").alias("doc_id"), F.sha2(text, 256).alias("text_sha256"),
                               F.monotonically_increasing_id().alias("row"), sketch(text).alias("s"))
                   .select("doc_id", "text_sha256", "row", "s.*"), "text-sketches")
     # Texts with the same shingles are one from here on; ``copies`` weighs its links.
-    first = F.min(F.struct("row", "doc_id", "text_sha256", "paths"))
+    first = F.min(F.struct("row", "doc_id", "text_sha256", "paths", "signature"))
     distinct = stored(rows.where("digest IS NOT NULL").groupBy("digest")
                       .agg(first.alias("f"), F.count(F.lit(1)).alias("copies"))
-                      .select("digest", "copies", F.col("f.row").alias("rep"), "f.doc_id", "f.text_sha256", "f.paths"),
+                      .select("digest", "copies", F.col("f.row").alias("rep"), "f.doc_id", "f.text_sha256", "f.paths", "f.signature"),
                       "distinct-texts")
-    members = distinct.select("rep", F.explode("paths").alias("path"))
-    met = members.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = stored(members.join(met, "path"), "path-members")
-    # Only documents that met another one are shingled in full.
-    wanted = (distinct.join(members.select("rep").distinct(), "rep", "left_semi")
+    loose = stored(connected(_candidates(distinct, similarity, recall)), "loose-components")
+    # Only texts that may be alike are shingled in full.
+    wanted = (distinct.join(loose.select(F.col("node").alias("rep")), "rep", "left_semi")
               .select("rep", "copies", F.col("doc_id").alias("wanted_id"), F.col("text_sha256").alias("wanted_sha")))
 
     @F.pandas_udf("binary")
@@ -182,16 +250,16 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, reca
                   .select("rep", "copies", "text").dropDuplicates(["rep"])
                   .select("rep", "copies", shingled("text").alias("shingles")), "shingle-sets")
 
-    found = _compared(_groups(members, sets), sets, similarity)
-    parts = stored(connected(found.select(F.col("rep").alias("a"), F.col("root").alias("b"))), "text-components")
-    # Every link lies within a component, so comparing those counts each link once.
-    links = (_compared(parts.select(F.col("component").alias("group"), F.col("node").alias("rep")), sets, similarity)
-             .groupBy("rep").agg(F.sum("links").alias("links")))
+    # Every link lies within one of these components, so each is counted once.
+    found = stored(_compared(loose.select(F.col("component").alias("group"), F.col("node").alias("rep")), sets, similarity),
+                   "text-links")
+    parts = connected(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
+    links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     known = (distinct.select("digest", "rep", "copies").join(links, "rep", "left")
              .join(parts.withColumnRenamed("node", "rep"), "rep", "left")
              .select("digest", F.coalesce("component", "rep").alias("component"),
                      (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
-    labelled = stored(rows.drop("paths").join(known, "digest", "left")
+    labelled = stored(rows.drop("paths", "signature").join(known, "digest", "left")
                       .select("doc_id", "text_sha256", "row", F.coalesce("component", "row").alias("component"),
                               F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")), "labelled-texts")
     best = labelled.groupBy("component").agg(
@@ -201,33 +269,6 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, reca
                     (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256"))
 
 
-def _groups(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Final groups (group, rep): large ones split by further shingles, equal ones merged."""
-    done = None
-    for depth in range(SPLITS + 1):
-        small = (members.where(F.col("n") <= BLOCK).groupBy("path").agg(F.sort_array(F.collect_list("rep")).alias("reps"))
-                 .select("reps").distinct().select(F.xxhash64("reps").alias("group"), F.explode("reps").alias("rep")))
-        done = small if done is None else done.unionByName(small)
-        large = members.where(F.col("n") > BLOCK)
-        if depth == SPLITS or large.isEmpty():
-            return done.unionByName(large.select(F.col("path").alias("group"), "rep")).distinct()
-
-        def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                rep, path = [], []
-                for r, p, s in zip(batch["rep"], batch["path"], batch["shingles"]):
-                    # As many runs as it takes to miss a pair as rarely as on the first level.
-                    for run in range(5):
-                        ways = chosen_paths(np.frombuffer(s, dtype="<u8"), (int(p) << 3) + run)
-                        rep += [r] * len(ways)
-                        path += ways.view(np.int64).tolist()
-                yield pd.DataFrame({"rep": rep, "path": path}, dtype="int64")
-
-        ways = large.join(sets, "rep").select("rep", "path", "shingles").mapInPandas(split, "rep long, path long")
-        members = stored(ways.join(ways.groupBy("path").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "path"),
-                         "path-members")
-
-
 def drop_similar_texts(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with one document of every group of similar texts and all its columns."""
     return keep_rows(docs, similar_texts(docs, similarity).where("kept"))
