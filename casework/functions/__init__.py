@@ -74,7 +74,7 @@ def byte_length(c: Column) -> Column:
 
 def all_digits(c: Column) -> Column:
     """True when the text consists only of Unicode decimal digits."""
-    return c.rlike(r"^\p{Nd}+$")
+    return c.rlike(r"^\p{Nd}+\z")
 
 
 def has_letter(c: Column) -> Column:

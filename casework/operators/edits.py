@@ -324,8 +324,9 @@ def update_persons(suspects: DataFrame, persons: DataFrame, changes: DataFrame)
 
 
 def person_rows(result: EditResult, persons: DataFrame) -> DataFrame:
-    """The persons table after :func:`update_persons` (untouched persons kept)."""
-    changed = result.table.select("person_id", *PERSON_FIELDS)
+    """The persons table after :func:`update_persons`: stored persons only, untouched ones kept."""
+    changed = (result.table.select("person_id", *PERSON_FIELDS)
+               .join(persons.select("person_id"), "person_id", "left_semi"))
     return (persons.join(changed.select("person_id"), "person_id", "left_anti")
             .unionByName(changed.select(*persons.columns)))
 

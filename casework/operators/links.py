@@ -34,8 +34,7 @@ def suspect_co_links(evidence_links: DataFrame, evidence: DataFrame) -> DataFram
             .agg(F.count(F.lit(1)).alias("n_shared_cases"), F.min("case_id").alias("first_case")))
 
 
-def case_link_components(evidence_links: DataFrame, evidence: DataFrame,
-                         max_rounds: int = 100) -> DataFrame:
+def case_link_components(evidence_links: DataFrame, evidence: DataFrame) -> DataFrame:
     """Clusters of cases connected through shared suspects.
 
     Every case that has a link is a node; the component id is the smallest case
@@ -46,7 +45,7 @@ def case_link_components(evidence_links: DataFrame, evidence: DataFrame,
     """
     cs = cut_lineage(_case_suspect_pairs(evidence_links, evidence))
     labels = cs.select("case_id").distinct().withColumn("label", F.col("case_id"))
-    for _ in range(max_rounds):
+    while True:
         suspect_label = (cs.join(labels, "case_id").groupBy("suspect_id")
                          .agg(F.min("label").alias("s_label")))
         moved = (cs.join(suspect_label, "suspect_id").groupBy("case_id")
@@ -60,8 +59,6 @@ def case_link_components(evidence_links: DataFrame, evidence: DataFrame,
         labels = new
         if changed == 0:
             break
-    else:
-        raise RuntimeError("linked-case clusters did not converge")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return (labels.join(sizes, "label")
             .select("case_id", F.col("label").alias("component_id"), "component_size"))

@@ -360,10 +360,10 @@ def check_foreign_keys(t: dict[str, DataFrame], changes: DataFrame) -> DataFrame
 
 
 def high_water(t: dict[str, DataFrame], changes: DataFrame) -> DataFrame:
-    """Per target: the largest stored key and row_id supplied by an add (``target, high``)."""
+    """Per target that is stored or added to: the largest stored or supplied id, 0 if there is none."""
     stored = _union_all([t[table].select(F.lit(table).alias("target"), F.col(key).alias("_id"))
                          for table, key in STORED_KEY.items()])
-    supplied = (changes.where((F.col("op") == "add") & F.col("row_id").isNotNull())
+    supplied = (changes.where(F.col("op") == "add")
                 .where(F.col("target").isin(list(STORED_KEY)))
                 .select("target", F.col("row_id").alias("_id")))
     return (stored.unionByName(supplied).groupBy("target")

@@ -107,7 +107,8 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
     cur["persons"] = edits.person_rows(up, cur["persons"])
     cur["suspects"] = up.table.select(*t["suspects"].columns)
 
-    dr = inserts.delete_rows(cur, allowed)
+    dr = inserts.delete_rows(cur, allowed, logs={"cases": ("case_status_log", ce.log),
+                                                 "evidence": ("evidence_audit_log", ee.log)})
     cur.update(dr.tables)
     dp = inserts.delete_persons(cur, allowed)
     cur.update(dp.tables)

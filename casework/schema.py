@@ -180,7 +180,7 @@ ENUMS: dict[str, dict[str, list[str]]] = {
 }
 
 # National identity number: five digits, seven digits, one digit (ASCII only).
-CNIC_PATTERN = r"^[0-9]{5}-[0-9]{7}-[0-9]$"
+CNIC_PATTERN = r"^[0-9]{5}-[0-9]{7}-[0-9]\z"
 
 # Foreign keys of the stored tables: (child, column, parent, parent column).
 # The lab request's physical-state reference is not checked: that table is not stored.
