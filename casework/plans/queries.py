@@ -477,7 +477,7 @@ def stream_custody_transfers(spark: SparkSession, root: str) -> DataFrame:
     feed_ = changes_stream.feed_stream(spark, f"{root.rstrip('/')}/change_feed*.parquet")
     q = changes_stream.start_custody_stream(spark, feed_, t, f"{out}/state", f"{out}/checkpoint")
     q.awaitTermination()
-    return changes_stream.current_table(spark, f"{out}/state", t["custody_log"])
+    return changes_stream.current_custody_log(spark, f"{out}/state", t)
 
 
 # --- snapshots, publishing and whole-feed application ------------------------

@@ -7,9 +7,11 @@ stops, delivers the rest with the first file sent again, and resumes.
 
 import time
 
+import pytest
 from pyspark.sql import functions as F
 
-from casework.operators import edits, quality
+import builders
+from casework.operators import edits, inserts, quality
 from casework.runtime import fresh_dir
 from casework.sources import read_table
 from casework.streaming import changes as stream
@@ -58,10 +60,48 @@ def test_unparseable_dates_are_recorded_as_violations(spark, sf001):
 
 
 def test_custody_stream_over_the_stored_feed_equals_batch_inserts(spark, sf001):
-    from casework.operators import inserts
     from casework.plans import queries as Q
     names = ["cases", "evidence", "custody_log", "lab_requests", "persons", "suspects"]
     t = {n: read_table(spark, sf001, n) for n in names}
     want = inserts.insert_rows(t, read_table(spark, sf001, "change_feed")).tables["custody_log"]
     got = Q.stream_custody_transfers(spark, sf001)
     assert diff(got.collect(), want.collect()) is None
+
+
+def _custody_tables(spark):
+    rows = {"cases": [{"case_id": 1}], "evidence": [{"evidence_id": 1, "case_id": 1}], "persons": [{"person_id": 1}],
+            "custody_log": [{"transfer_id": 100, "evidence_id": 1, "transferred_to_id": 1}],
+            "lab_requests": [], "suspects": []}
+    return {name: builders.table(spark, name, r) for name, r in rows.items()}
+
+
+@pytest.mark.parametrize("split", [[[1, 2, 3, 4]], [[1], [2, 3], [4, 1]], [[2, 3], [1, 4, 2]]])
+def test_custody_stream_ids_equal_the_batch_insert_for_any_split(spark, split):
+    """The second add supplies the id that the first would get from its own micro-batch."""
+    t = _custody_tables(spark)
+    values = {"evidence_id": 1, "transferred_to_id": 1, "transfer_timestamp": "2026-01-02 03:04:05"}
+    supplied = {1: None, 2: 101, 3: None, 4: 101}
+    feed = builders.feed(spark, [(i, "custody_log", "add", row_id, values) for i, row_id in supplied.items()])
+    work = fresh_dir(spark, "test-custody")
+    for i, part in enumerate(split):
+        feed.where(F.col("change_id").isin(part)).write.parquet(f"{work}/inbox/{i}")
+        src = stream.feed_stream(spark, f"{work}/inbox/*/*.parquet")
+        stream.start_custody_stream(spark, src, t, f"{work}/state", f"{work}/checkpoint").awaitTermination()
+    got = stream.current_custody_log(spark, f"{work}/state", t).collect()
+    assert diff(got, inserts.insert_rows(t, feed).tables["custody_log"].collect()) is None
+    assert sorted(r.transfer_id for r in got) == [100, 101, 102, 103]
+    rejects = stream.appended(spark, f"{work}/state", "rejects", "change_id long, target string, rule string")
+    assert [tuple(r) for r in rejects.collect()] == [(4, "custody_log", "row_id_taken")]
+
+
+def test_an_edit_that_first_arrives_late_is_rejected_and_a_redelivery_is_not(spark):
+    cases = builders.one_case(spark)
+    feed = builders.feed(spark, [(i, "cases", "edit", 1, {"title": f"Title {'abc'[i - 1]}"}) for i in (1, 2, 3)])
+    work = fresh_dir(spark, "test-late")
+    for i, part in enumerate([[1, 3], [2, 3]]):
+        feed.where(F.col("change_id").isin(part)).write.parquet(f"{work}/inbox/{i}")
+        src = stream.feed_stream(spark, f"{work}/inbox/*/*.parquet")
+        stream.start_edit_stream(spark, src, cases, f"{work}/state", f"{work}/checkpoint").awaitTermination()
+    assert stream.current_table(spark, f"{work}/state", cases, "case_id").first().title == "Title c"
+    rejects = stream.appended(spark, f"{work}/state", "rejects", "change_id long, rule string")
+    assert [(r.change_id, r.rule) for r in rejects.collect()] == [(2, "late_change")]
