@@ -26,6 +26,17 @@ PERMISSIONS: dict[str, dict[str, list[str]]] = {
                      "investigator": ["add", "edit"], "lab_tech": ["edit"]},
 }
 
+# The same for the targets of the administrative feed.
+ADMIN_PERMISSIONS: dict[str, dict[str, list[str]]] = {
+    "investigators": {"dba": ["add", "edit", "delete"], "supervisor": ["add", "edit", "delete"]},
+    "clues": {"dba": ["add", "delete"], "supervisor": ["add", "delete"], "investigator": ["add"]},
+    "case_records": {"dba": ["add", "edit", "delete"], "supervisor": ["add", "edit", "delete"],
+                     "investigator": ["add", "edit"]},
+    "nominations": {"dba": ["add", "edit"], "supervisor": ["add", "edit"],
+                    "investigator": ["add", "edit"]},
+    "users": {"dba": ["add", "edit"]},
+}
+
 VALID_OPS = ["add", "edit", "delete"]
 
 # Error codes of the append-only logs and of the custody lock.
@@ -51,13 +62,14 @@ def late_changes(feed: DataFrame) -> DataFrame:
             .select("change_id", "changed_at", "prior_max", lag.alias("lag_seconds")))
 
 
-def permission_table(spark: SparkSession) -> DataFrame:
-    rows = [(target, role, op) for target, roles in PERMISSIONS.items()
+def permission_table(spark: SparkSession, permissions: dict[str, dict[str, list[str]]]) -> DataFrame:
+    rows = [(target, role, op) for target, roles in permissions.items()
             for role, ops in roles.items() for op in ops]
     return spark.createDataFrame(rows, "target string, role string, op string")
 
 
-def authorize_requests(changes: DataFrame, users: DataFrame) -> DataFrame:
+def authorize_requests(changes: DataFrame, users: DataFrame,
+                       permissions: dict[str, dict[str, list[str]]] = PERMISSIONS) -> DataFrame:
     """Mark each change allowed or denied by account state and role, with the first reason.
 
     The actor must equal a username exactly; the account must be active; the
@@ -69,7 +81,7 @@ def authorize_requests(changes: DataFrame, users: DataFrame) -> DataFrame:
          .withColumn("_rn", F.row_number().over(first_account)).where("_rn = 1")
          .select(F.col("username").alias("actor"), "role", "is_active",
                  F.lit(True).alias("_known")))
-    allowed = F.broadcast(permission_table(spark).withColumn("_permitted", F.lit(True)))
+    allowed = F.broadcast(permission_table(spark, permissions).withColumn("_permitted", F.lit(True)))
     d = (changes.select("change_id", "actor", "op", "target")
          .join(u, "actor", "left")
          .join(allowed, ["target", "role", "op"], "left"))

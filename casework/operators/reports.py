@@ -212,7 +212,7 @@ def case_timeline(cases: DataFrame, assignments: DataFrame, evidence: DataFrame,
     """One ordered timeline per stored case: opening, closing, assignments, evidence,
     clues and custody transfers, numbered from 1 by time, type, then reference id.
 
-    Numbering is bucketed by event day, so a case with a huge history is
+    Numbering is bucketed by quarter, so a case with a huge history is
     numbered by many tasks at once.
     """
     c = cases.select("case_id", "date_opened", "date_closed")
@@ -238,7 +238,7 @@ def case_timeline(cases: DataFrame, assignments: DataFrame, evidence: DataFrame,
     )
     events = (events.where(F.col("event_time").isNotNull())
               .join(c.select("case_id"), "case_id", "left_semi"))
-    bucket = F.datediff(F.to_date("event_time"), F.lit("1900-01-01").cast("date")).cast("long")
+    bucket = F.year("event_time") * 4 + F.quarter("event_time")
     numbered = number_in_order(events, ["event_time", "event_type", "ref_id"], bucket,
                                by=["case_id"], out="seq")
     return numbered.select("case_id", "seq", "event_time", "event_type", "ref_id")

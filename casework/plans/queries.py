@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import (custody, edits, feed, inserts, links, quality, registers,
-                                 reports, resolve)
+from casework.operators import (clues, custody, edits, feed, inserts, lab, links, quality,
+                                 registers, reports, resolve)
 from casework.plans import load, publish
 from casework.runtime import fresh_dir
 from casework.schema import STORED_TABLES
@@ -52,8 +52,8 @@ def case_clues(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lab_request_list(spark: SparkSession, root: str) -> DataFrame:
-    (lab,) = _read(spark, root, "lab_requests")
-    return registers.lab_request_list(lab)
+    (requests,) = _read(spark, root, "lab_requests")
+    return registers.lab_request_list(requests)
 
 
 def user_directory(spark: SparkSession, root: str) -> DataFrame:
@@ -85,6 +85,14 @@ def clue_register(spark: SparkSession, root: str) -> DataFrame:
     return registers.clue_register(*_read(spark, root, "clues", "cases"))
 
 
+def record_register(spark: SparkSession, root: str) -> DataFrame:
+    return registers.record_register(*_read(spark, root, "case_records", "cases"))
+
+
+def nomination_register(spark: SparkSession, root: str) -> DataFrame:
+    return registers.nomination_register(*_read(spark, root, "nominations", "cases", "persons"))
+
+
 def case_team(spark: SparkSession, root: str) -> DataFrame:
     return registers.case_team(*_read(spark, root, "assignments", "investigators", "persons"))
 
@@ -159,8 +167,8 @@ def case_closure_times(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lab_backlog(spark: SparkSession, root: str) -> DataFrame:
-    (lab,) = _read(spark, root, "lab_requests")
-    return reports.lab_backlog(lab)
+    (requests,) = _read(spark, root, "lab_requests")
+    return reports.lab_backlog(requests)
 
 
 def evidence_type_variants(spark: SparkSession, root: str) -> DataFrame:
@@ -219,6 +227,22 @@ def approx_distinct_handlers(spark: SparkSession, root: str) -> DataFrame:
     return custody.approx_distinct_handlers(c)
 
 
+def check_custody_handlers(spark: SparkSession, root: str) -> DataFrame:
+    return custody.check_custody_handlers(
+        *_read(spark, root, "custody_log", "change_feed", "investigators", "persons", "users"))
+
+
+# --- lab work --------------------------------------------------------------
+
+def evidence_degradation(spark: SparkSession, root: str) -> DataFrame:
+    (states,) = _read(spark, root, "physical_states")
+    return lab.evidence_degradation(states)
+
+
+def lab_state_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return lab.lab_state_mismatches(*_read(spark, root, "lab_requests", "physical_states"))
+
+
 # --- relationships ---------------------------------------------------------
 
 def suspect_co_links(spark: SparkSession, root: str) -> DataFrame:
@@ -251,6 +275,19 @@ def authorize_requests(spark: SparkSession, root: str) -> DataFrame:
     return feed.authorize_requests(feed.dedupe_feed(f), users)
 
 
+def authorize_admin_feed(spark: SparkSession, root: str) -> DataFrame:
+    f, users = _read(spark, root, "admin_feed", "users")
+    return feed.authorize_requests(feed.dedupe_feed(f), users, feed.ADMIN_PERMISSIONS)
+
+
+def maintain_clues(spark: SparkSession, root: str, refused: str | None = None) -> DataFrame:
+    """The clues after all changes; refused changes are written to the folder ``refused`` if given."""
+    done = clues.maintain_clues(*_read(spark, root, "clues", "cases", "evidence", "admin_feed"))
+    if refused:
+        done.refused.write.parquet(refused)
+    return done.clues
+
+
 def actor_activity(spark: SparkSession, root: str) -> DataFrame:
     return feed.actor_activity(*_read(spark, root, "change_feed", "users"))
 

@@ -54,6 +54,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "nominations": _struct(("nomination_id", L), ("case_id", L), ("person_id", L),
                            ("nominated_by", S), ("nomination_date", TS), ("role_in_case", S),
                            ("dissemination_status", S)),
+    "physical_states": _struct(("state_id", L), ("evidence_id", L), ("measurement_date", TS),
+                               ("quantity_remaining", T.DoubleType()), ("visual_condition", S),
+                               ("degradation_notes", S), ("measured_by", S),
+                               ("photo_proof_path", S)),
     "case_status_log": _struct(("log_id", L), ("case_id", L), ("new_status", S),
                                ("updated_by", S), ("updated_at", TS), ("reason", S)),
     "evidence_audit_log": _struct(("log_id", L), ("evidence_id", L), ("field_changed", S),
@@ -90,6 +94,22 @@ SCHEMAS["change_feed"] = T.StructType(
         ("custody_values", CUSTODY_VALUES), ("suspect_values", SUSPECT_VALUES),
         ("lab_values", LAB_VALUES))])
 
+# The administrative feed has the same head and its own after-images.
+SCHEMAS["admin_feed"] = T.StructType(
+    SCHEMAS["change_feed"].fields[:6] + [T.StructField(n, t, True) for n, t in (
+        ("investigator_values", _struct(("full_name", S), ("cnic", S), ("contact_number", S),
+                                        ("address", S), ("rank", S), ("department", S),
+                                        ("batch_no", S))),
+        ("clue_values", _struct(("case_id", L), ("evidence_id", L), ("description", S),
+                                ("discovery_date", S), ("recorded_by", S))),
+        ("record_values", _struct(("case_id", L), ("record_type", S), ("prepared_by", S),
+                                  ("record_date", S), ("description", S), ("status", S))),
+        ("nomination_values", _struct(("case_id", L), ("person_id", L), ("nominated_by", S),
+                                      ("nomination_date", S), ("role_in_case", S),
+                                      ("dissemination_status", S))),
+        ("user_values", _struct(("username", S), ("full_name", S), ("role", S),
+                                ("is_active", L))))])
+
 # Which after-image struct of the change feed belongs to which target table.
 VALUES_OF_TARGET = {
     "cases": "case_values",

@@ -9,7 +9,8 @@ import os
 import duckdb
 
 TABLES = ["persons", "investigators", "suspects", "cases", "assignments", "evidence",
-          "evidence_links", "clues", "custody_log", "lab_requests", "users", "change_feed"]
+          "evidence_links", "clues", "custody_log", "lab_requests", "users", "change_feed",
+          "physical_states", "case_records", "nominations", "admin_feed"]
 
 
 def data_dir(scale: str) -> str:
