@@ -3,8 +3,10 @@
 A rolling hash cuts every text into overlapping phrases that depend only on
 their own letters, so equal passages are cut alike.  A string can repeat only if
 all phrases within it do: the dictionary of repeated phrases rules out nearly
-all strings at once.  The few that are left are brought together by their
-fingerprints, from all texts, and the repeated ones mark the bytes to remove.
+all strings at once.  Runs of phrases that occur again as a whole settle all
+strings within them, phrase by phrase.  Only the strings at the edges of such
+runs, and one copy of each run, are brought together one by one, by their
+fingerprints.  What is repeated marks the bytes to remove.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.rolling import Fingerprints
-from casework.llm.tables import stored, text_of
+from casework.llm.tables import stored, stored_by, text_of
 
 #: Bytes that decide a cut, and the mean distance of cuts.
 TRIGGER, DISTANCE = 16, 50
@@ -47,6 +49,30 @@ class Parser:
         steps = np.bincount(low[some], minlength=count + 1) - np.bincount(high[some], minlength=count + 1)
         return np.flatnonzero(np.cumsum(steps)[:count] == 0)
 
+    def stretches(self, starts: np.ndarray, ends: np.ndarray, single: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Runs of repeated phrases that hold every string starting between one cut and the next.
+
+        Gives the start of each run, the number of strings and the end of the run, which depend on its letters alone.
+        """
+        widths = ends - TRIGGER - starts
+        last = np.searchsorted(ends, starts + widths + self.length - 1)
+        at = np.flatnonzero(last < len(ends))
+        before = np.append(0, np.cumsum(single))
+        at = at[before[last[at] + 1] == before[at]]
+        return starts[at], widths[at], ends[last[at]]
+
+
+def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Which of ``size`` places lie in any of the given ranges."""
+    steps = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)
+    return np.cumsum(steps)[:size] > 0
+
+
+def unpacked(ranges: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of ranges that were packed as start * 2**32 + width."""
+    ranges = np.asarray([] if ranges is None else ranges, dtype=np.int64)
+    return ranges >> 32, (ranges >> 32) + (ranges & 0xFFFFFFFF)
+
 
 def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """For every row of ``docs``: doc_id, n_bytes, removed (start and end of each run) and kept_sha256.
@@ -57,8 +83,8 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     text = text_of(docs)
     sha = F.sha2(text, 256)
-    texts = docs.select(F.xxhash64(sha).alias("key"), text.cast("binary").alias("data")).where(
-        F.octet_length("data") >= length)
+    texts = stored_by(docs.select(F.xxhash64(sha).alias("key"), text.cast("binary").alias("data")).where(
+        F.octet_length("data") >= length).dropDuplicates(["key"]), "key", "texts")
     rows = stored(docs.select(docs["doc_id"].cast("long").alias("doc_id"), sha.alias("sha"), F.xxhash64(sha).alias("key"),
                               F.octet_length(text).cast("long").alias("n_bytes")), "text-digests")
 
@@ -85,39 +111,59 @@ def repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
     parsed = texts.mapInPandas(parse, "phrase long, key long")
     dictionary = (parsed.groupBy("phrase").agg(F.min("key").alias("low"), F.max("key").alias("high"))
                   .where("low <> high").select("phrase"))
-    suspects = parsed.join(dictionary, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases"))
-    suspects = stored(texts.join(suspects, "key").dropDuplicates(["key"]), "texts-with-repeats")
+    suspects = stored(parsed.join(dictionary, "phrase").groupBy("key").agg(F.collect_set("phrase").alias("phrases")),
+                      "repeated-phrases")
 
-    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parser = Parser(length)
         for batch in batches:
             for key, data, known in zip(batch["key"], batch["data"], batch["phrases"]):
+                prefix, starts, ends, prints = parser.phrases(data)
+                first, widths, last = parser.stretches(starts, ends, ~np.isin(prints, known))
+                yield pd.DataFrame({"run": parser.prints.spans(prefix, first, last).view(np.int64),
+                                    "key": key, "range": first << 32 | widths})
+
+    found_runs = stored(texts.join(suspects, "key").mapInPandas(runs, "run long, key long, range long"), "phrase-runs")
+    again = (found_runs.groupBy("run").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "range")).alias("first"))
+             .where("n > 1").select("run", "first"))
+    leads = F.struct("key", "range") == F.col("first")
+    settled = stored(found_runs.join(again, "run").groupBy("key").agg(
+        F.collect_list("range").alias("ranges"), F.collect_list(F.when(~leads, F.col("range"))).alias("copied")), "settled-runs")
+
+    def strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parser = Parser(length)
+        for batch in batches:
+            for key, data, known, copied in zip(batch["key"], batch["data"], batch["phrases"], batch["copied"]):
                 prefix, starts, ends, prints = parser.phrases(data)
                 single = ~np.isin(prints, known)
                 at = parser.open_starts(len(data), starts[single], ends[single])
+                at = at[~covered(len(data), *unpacked(copied))[at]]
                 for low in range(0, len(at), AT_ONCE):
                     part = at[low:low + AT_ONCE]
                     yield pd.DataFrame({"string": parser.prints.spans(prefix, part, part + length).view(np.int64),
                                         "key": key, "start": part.astype("int32")})
 
-    found = suspects.mapInPandas(strings, "string long, key long, start int")
+    found = stored(texts.join(suspects.join(settled.select("key", "copied"), "key", "left"), "key")
+                   .mapInPandas(strings, "string long, key long, start int"), "open-strings")
     repeated = found.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
     starts = found.join(repeated, "string").groupBy("key").agg(F.collect_list("start").alias("starts"))
+    marks = starts.join(settled.select("key", "ranges"), "key", "full")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for key, data, starts in zip(batch["key"], batch["data"], batch["starts"]):
-                at = np.sort(starts)
-                first = np.concatenate([[True], np.diff(at) > length])
-                low, high = at[first], at[np.append(first[1:], True)] + length
-                kept = b"".join(data[a:b] for a, b in zip([0, *high], [*low, len(data)]))
-                out.append((key, [{"start": int(a), "end": int(b)} for a, b in zip(low, high)],
+            for key, data, starts, ranges in zip(batch["key"], batch["data"], batch["starts"], batch["ranges"]):
+                low, high = unpacked(ranges)
+                at = np.asarray([] if starts is None else starts, dtype=np.int64)
+                gone = covered(len(data), np.append(low, at), np.append(high - 1, at) + length)
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]])))
+                kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
+                out.append((key, [{"start": int(a), "end": int(b)} for a, b in zip(edges[::2], edges[1::2])],
                             hashlib.sha256(kept).hexdigest()))
             yield pd.DataFrame(out, columns=["key", "cuts", "rest"])
 
     spans = "array<struct<start:long,end:long>>"
-    changed = (suspects.select("key", "data").join(starts, "key")
+    changed = (texts.join(marks, "key")
                .mapInPandas(cut, f"key long, cuts {spans}, rest string"))
     # A text that occurs twice is repeated as a whole.
     copies = rows.where(F.col("n_bytes") >= length).groupBy("sha").agg(F.count(F.lit(1)).alias("n")).where("n > 1")

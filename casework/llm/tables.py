@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,6 +27,21 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder)
 
 
+def stored_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Like :func:`stored`, in buckets of ``key``, so that later joins on it leave these rows where they are.
+
+    There are as many buckets as shuffle partitions: rows already shuffled on ``key`` give one file a bucket.
+    """
+    spark, folder = df.sparkSession, fresh_dir(df.sparkSession, name)
+    table = f"{name}_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.bucketBy(buckets, key).option("path", folder).option("compression", "zstd").saveAsTable(table)
+    rows = spark.table(table)
+    # Only the catalogue's entry goes; the files belong to the folder.
+    spark.sql(f"DROP TABLE {table}")
+    return rows
+
+
 def map_slices(df: DataFrame, make: Callable[[], Callable[[pd.DataFrame], pd.DataFrame]],
                schema: str, rows: int = BATCH_ROWS) -> DataFrame:
     """Apply a function to slices of at most ``rows`` rows; ``make`` builds it once per task."""
