@@ -4,8 +4,8 @@
     python -m casework run case_dashboard --tables /data/casework --out /out/case_dashboard
 
 ``spark-submit -m casework ...`` works the same way on a cluster.  Jobs that
-write their own tables (loader, snapshot, publishing, streams) still return a
-summary, which is what ``--out`` receives.
+write tables of their own (loader, snapshot, reports, whole feed) put them in
+the folder ``--tables-out`` and return a summary, which ``--out`` receives.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("--tables", required=True, help="folder holding <table>.parquet")
     run.add_argument("--out", required=True, help="folder to write the result to")
+    run.add_argument("--tables-out", help="folder for the tables that the job itself writes")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     args = parser.parse_args(argv)
     if args.command == "list":
@@ -39,9 +40,14 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs():
         parser.error(f"unknown job {args.job}")
+    job, extra = jobs()[args.job], {}
+    if args.tables_out:
+        if "tables_out" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} writes no tables of its own")
+        extra["tables_out"] = args.tables_out
     from pyspark.sql import SparkSession
     spark = SparkSession.builder.appName(f"casework-{args.job}").getOrCreate()
-    df = jobs()[args.job](spark, args.tables)
+    df = job(spark, args.tables, **extra)
     writer = df.write.mode("errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")

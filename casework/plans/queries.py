@@ -280,11 +280,11 @@ def authorize_admin_feed(spark: SparkSession, root: str) -> DataFrame:
     return feed.authorize_requests(feed.dedupe_feed(f), users, feed.ADMIN_PERMISSIONS)
 
 
-def maintain_clues(spark: SparkSession, root: str, refused: str | None = None) -> DataFrame:
-    """The clues after all changes; refused changes are written to the folder ``refused`` if given."""
+def maintain_clues(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """The clues after all changes; refused changes are written below ``tables_out`` if it is given."""
     done = clues.maintain_clues(*_read(spark, root, "clues", "cases", "evidence", "admin_feed"))
-    if refused:
-        done.refused.write.parquet(refused)
+    if tables_out:
+        done.refused.write.parquet(f"{tables_out}/refused_changes")
     return done.clues
 
 
@@ -481,9 +481,9 @@ def integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     return load.integrity_audit(_tables(spark, root, STORED_TABLES))
 
 
-def load_case_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Load into a fresh folder below the session's checkpoint root."""
-    return load.load_case_tables(spark, root, fresh_dir(spark, "load"))
+def load_case_tables(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """Load into the folder ``tables_out``, or a fresh one below the checkpoint root."""
+    return load.load_case_tables(spark, root, tables_out or fresh_dir(spark, "load"))
 
 
 # --- streams -------------------------------------------------------------------
@@ -519,26 +519,27 @@ def stream_custody_transfers(spark: SparkSession, root: str) -> DataFrame:
 
 # --- snapshots, publishing and whole-feed application ------------------------
 
-def export_case_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Write the stored tables to a fresh folder and verify the read-back."""
+def export_case_snapshot(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """Write the stored tables to ``tables_out``, or a fresh folder, and verify the read-back."""
     return snapshot.export_tables(spark, _tables(spark, root, STORED_TABLES),
-                                  fresh_dir(spark, "snapshot"))
+                                  tables_out or fresh_dir(spark, "snapshot"))
 
 
 REPORT_TABLES = ["cases", "assignments", "evidence", "clues", "custody_log", "persons",
                  "evidence_links", "suspects", "lab_requests", "investigators"]
 
 
-def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+def publish_reports(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """Write the standing reports to ``tables_out``, or a fresh folder; rows written per report."""
     return publish.publish_reports(spark, _tables(spark, root, REPORT_TABLES),
-                                   fresh_dir(spark, "reports"))
+                                   tables_out or fresh_dir(spark, "reports"))
 
 
-def apply_change_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Apply the whole feed and write every output table; rows written per table."""
+def apply_change_feed(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """Apply the whole feed and write every output table to ``tables_out``, or a fresh folder; rows written per table."""
     t = _tables(spark, root, STORED_TABLES)
     outputs = publish.apply_change_feed(t, read_table(spark, root, "change_feed"))
-    return publish.write_outputs(spark, outputs, fresh_dir(spark, "applied"))
+    return publish.write_outputs(spark, outputs, tables_out or fresh_dir(spark, "applied"))
 
 
 def stream_change_feed(spark: SparkSession, root: str) -> DataFrame:

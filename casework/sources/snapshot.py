@@ -22,17 +22,21 @@ SORT_WITHIN = {"evidence": "case_id", "clues": "case_id", "assignments": "case_i
                "custody_log": "evidence_id", "lab_requests": "evidence_id",
                "evidence_links": "evidence_id"}
 PARTITION_COLUMN = "month"
+# The most files that one month is spread over.
+FILES_PER_MONTH = 16
 
 
 def write_table(df: DataFrame, path: str, name: str) -> None:
     """Write one table to ``path``; fails if the path exists."""
-    w = df
-    if name in SORT_WITHIN:
-        w = w.sortWithinPartitions(SORT_WITHIN[name])
+    order = [SORT_WITHIN[name]] if name in SORT_WITHIN else []
     if name in MONTH_PARTITIONED:
-        w = w.withColumn(PARTITION_COLUMN, F.date_format(MONTH_PARTITIONED[name], "yyyy-MM"))
+        w = df.withColumn(PARTITION_COLUMN, F.date_format(MONTH_PARTITIONED[name], "yyyy-MM"))
+        part = F.pmod(F.xxhash64(*order), F.lit(FILES_PER_MONTH))
+        # The month comes first in the order, or the writer would sort anew and lose the rest.
+        w = w.repartition(F.col(PARTITION_COLUMN), part).sortWithinPartitions(PARTITION_COLUMN, *order)
         w.write.mode("errorifexists").partitionBy(PARTITION_COLUMN).parquet(path)
     else:
+        w = df.sortWithinPartitions(*order) if order else df
         w.write.mode("errorifexists").parquet(path)
 
 
@@ -62,8 +66,8 @@ def export_tables(spark: SparkSession, t: dict[str, DataFrame], out_root: str) -
         path = f"{out_root}/{name}"
         write_table(df, path, name)
         back = read_written(spark, path, name, df.schema)
-        if [(f.name, f.dataType) for f in back.schema.fields] != \
-                [(f.name, f.dataType) for f in df.schema.fields]:
+        written = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+        if any(written.get(f.name) != f.dataType for f in df.schema.fields):
             raise ValueError(f"{name}: read-back types differ")
         src = content_summary(df).first()
         got = content_summary(back).first()
