@@ -99,36 +99,34 @@ def _linked(distinct: DataFrame, least: float, sample: int, cell_size: int) -> D
 
     placed = stored(distinct.mapInPandas(
         assign, "rep long, copies long, embedding array<double>, cell int, guest boolean"), "cells")
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    blocks_of = lambda rows: F.ceil(F.count_if(rows) / BLOCK).cast("int")
+    sizes = placed.groupBy("cell").agg(F.greatest(blocks_of(~F.col("guest")), F.lit(1)).alias("home_blocks"),
+                                       blocks_of(F.col("guest")).alias("guest_blocks"))
     # One row per cell, of which there are at most an eighth of the bounded sample.
-    blocked = (placed.join(F.broadcast(sizes), "cell")
-               .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")))
-    others = F.sequence(F.lit(0), F.col("blocks") - 1)
-    tasks = F.transform(others, lambda i: F.when(F.col("guest"), F.struct(i.alias("i"), F.col("block").alias("j")))
-                        .otherwise(F.struct(F.least(i, "block").alias("i"), F.greatest(i, "block").alias("j"))))
-    # Residents of block i meet guests of any block; pairs of resident blocks are (i, j) with i <= j.
-    spread = blocked.select("cell", "rep", "copies", "embedding", "guest", "block", F.explode(tasks).alias("t"))
-    visits = blocked.where("NOT guest AND blocks > 1").select(
-        "cell", "rep", "copies", "embedding", "guest", "block",
-        F.explode(F.transform(F.filter(others, lambda j: j < F.col("block")),
-                              lambda j: F.struct(F.col("block").alias("i"), j.alias("j")))).alias("t"))
+    # Blocks of guests are numbered after those of residents; guests meet residents only.
+    part_of = lambda blocks: F.pmod(F.xxhash64("rep"), F.greatest(blocks, F.lit(1))).cast("int")
+    blocked = placed.join(F.broadcast(sizes), "cell").withColumn(
+        "block", F.when(F.col("guest"), F.col("home_blocks") + part_of(F.col("guest_blocks"))).otherwise(part_of(F.col("home_blocks"))))
+    others = F.sequence(F.lit(0), F.col("home_blocks") + F.when(F.col("guest"), 0).otherwise(F.col("guest_blocks")) - 1)
+    tasks = (blocked.withColumn("other", F.explode(others))
+             .select("cell", "rep", "copies", "embedding", "block",
+                     F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j")))
 
     def compare(part: pd.DataFrame) -> pd.DataFrame:
         i, j = int(part["i"].iloc[0]), int(part["j"].iloc[0])
         part = part.sort_values("rep", ignore_index=True)
         vectors, copies = unit(part["embedding"], longest), part["copies"].to_numpy()
         width = part["embedding"].map(len).to_numpy()
-        guest, block = part["guest"].to_numpy(), part["block"].to_numpy()
-        left = np.flatnonzero(~guest & (block == i))
-        right = np.flatnonzero((guest & (block == j)) | (~guest & (block == j) & (i <= j)))
+        block = part["block"].to_numpy()
+        left, right = np.flatnonzero(block == i), np.flatnonzero(block == j)
         links = np.zeros(len(part), dtype=np.int64)
 
         def pairs():
             for at in range(0, len(left), 256):
                 own = left[at:at + 256]
                 near = (vectors[own] @ vectors[right].T >= least) & (width[own, None] == width[right])
-                if i == j:  # each pair of residents once
-                    near &= guest[right] | (right > own[:, None])
+                if i == j:  # each pair once
+                    near &= right > own[:, None]
                 links[own] += near @ copies[right]
                 links[right] += copies[own] @ near
                 a, b = np.nonzero(near)
@@ -138,5 +136,5 @@ def _linked(distinct: DataFrame, least: float, sample: int, cell_size: int) -> D
         rep, hit = part["rep"].to_numpy(), links > 0
         return pd.DataFrame({"rep": rep[hit], "links": links[hit], "root": rep[root[hit]]})
 
-    return map_groups(spread.unionByName(visits).select("*", "t.i", "t.j").drop("t"), ["cell", "i", "j"],
+    return map_groups(tasks, ["cell", "i", "j"],
                       compare, "rep long, links long, root long")

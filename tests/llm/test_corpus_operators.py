@@ -124,7 +124,9 @@ def test_similar_texts_equal_brute_force(spark, odd_rows):
     assert similar_texts.similar_texts(documents(spark, rows).limit(0)).count() == 0
 
 
-def test_similar_vectors_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [2048, 7])
+def test_similar_vectors_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(vectors, "BLOCK", block)
     make = np.random.default_rng(1)
     centres = make.normal(size=(6, 8))
     rows = [(i, (centres[i % 6] + make.normal(size=8) * 0.2).tolist()) for i in range(300)]
