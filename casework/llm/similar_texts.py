@@ -26,9 +26,8 @@ from casework.llm.tables import keep_rows, map_groups, stored, text_of
 
 #: Expected shingles that a document follows in a run.
 CHOICES = 2.0
-#: Sampled shingles in a signature, how many split a large group at once, and how far signatures may
-#: fall short of the similarity, which is over three standard deviations of what they estimate.
-SLOTS, TOGETHER, SHORT = 64, 3, 0.2
+#: Sampled shingles in a signature, and how many split a large group at once.
+SLOTS, TOGETHER = 64, 3
 #: Documents compared at once.
 BLOCK = 2048
 REMEMBERED = 400_000
@@ -81,17 +80,31 @@ def chosen_paths(shingles: np.ndarray, seed: int) -> np.ndarray:
 
 
 def runs_for(similarity: float, recall: float) -> int:
-    """Runs after which a pair at the threshold has met with probability ``recall``."""
-    return math.ceil(-math.log(1 - recall) / (CHOICES * similarity))
+    """Runs in which a pair at the threshold fails to meet with half of the probability that ``recall`` allows."""
+    return math.ceil(-math.log((1 - recall) / 2) / (CHOICES * similarity))
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
-    """The smallest shingle in each of ``SLOTS`` ranges; an empty range takes the next one's."""
-    limits = (np.arange(SLOTS + 1, dtype=np.float64) * (2.0 ** 64 / SLOTS)).clip(max=2.0 ** 64 - 4096).astype(np.uint64)
-    first = np.searchsorted(shingles, limits)
-    # Beyond a range's own shingles, the search has already found the next range's first.
-    chosen = shingles[first[:-1] % len(shingles)]
-    return ((chosen >> np.uint64(20)) ^ np.arange(SLOTS, dtype=np.uint64) * (first[1:] == first[:-1])).astype("<u4")
+    """The shingle that comes first in each of ``SLOTS`` orders.
+
+    Two texts agree in each with the probability of their similarity.  Every order
+    takes all shingles, so that this holds independently for texts with few of them too.
+    """
+    factors = mixed(np.arange(SLOTS, dtype=np.uint64), 11) | np.uint64(1)
+    out = np.full(SLOTS, 2 ** 64 - 1, dtype=np.uint64)
+    for low in range(0, len(shingles), 2048):
+        np.minimum(out, (shingles[low:low + 2048] * factors[:, None]).min(axis=1), out=out)
+    return out.astype("<u4")
+
+
+def least_equal(similarity: float, recall: float) -> int:
+    """Slots in which alike texts agree; a pair at the threshold has fewer with a quarter of the allowed probability."""
+    below = 0.0
+    for equal in range(SLOTS):
+        below += math.comb(SLOTS, equal) * similarity ** equal * (1 - similarity) ** (SLOTS - equal)
+        if below > (1 - recall) / 4:
+            return equal
+    return SLOTS
 
 
 def splits_for(similarity: float, recall: float) -> int:
@@ -167,7 +180,7 @@ def _candidates(distinct: DataFrame, similarity: float, recall: float) -> DataFr
 
     members = met(distinct.select("rep", F.explode("paths").alias("path")))
     crowded = members.where(F.col("n") > BLOCK).select("rep").distinct()
-    splits = splits_for(similarity, recall)
+    splits, least = splits_for(similarity, recall), least_equal(similarity, recall)
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -191,7 +204,7 @@ def _candidates(distinct: DataFrame, similarity: float, recall: float) -> DataFr
         equal = np.zeros((len(part), len(part)), dtype=np.uint8)
         for column in slots.T:
             equal += column[:, None] == column
-        a, b = np.nonzero(np.triu(equal >= SLOTS * (similarity - SHORT), 1))
+        a, b = np.nonzero(np.triu(equal >= least, 1))
         rep, root = part["rep"].to_numpy(), forest(len(part), [(a, b)])
         moved = root != np.arange(len(part))
         return pd.DataFrame({"a": rep[moved], "b": rep[root[moved]]})

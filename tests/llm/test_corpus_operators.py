@@ -124,6 +124,17 @@ def test_similar_texts_equal_brute_force(spark, odd_rows):
     assert similar_texts.similar_texts(documents(spark, rows).limit(0)).count() == 0
 
 
+def test_short_similar_texts_are_linked(spark):
+    rows = []
+    for k in range(1000):
+        n = 8 + k % 43
+        words = [f"w{k}x{i}" for i in range(n + (n - 4) // 4)]
+        rows += [(2 * k, " ".join(words[:n])), (2 * k + 1, " ".join(words))]  # 0.8 to 0.89 of the shingles in common
+    got = similar_texts.similar_texts(documents(spark, rows)).collect()
+    assert max(r.n_links for r in got) == 1
+    assert sum(r.n_links for r in got) >= 0.998 * len(rows)
+
+
 @pytest.mark.parametrize("block", [2048, 7])
 def test_similar_vectors_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK", block)
