@@ -26,7 +26,7 @@ from casework.llm.tables import keep_rows, map_groups, stored, text_of
 
 #: Expected shingles that a document follows in a run.
 CHOICES = 2.0
-#: Sampled shingles in a signature, and how many split a large group at once.
+#: Sampled shingles by which signatures are compared, and how many split a large group at once.
 SLOTS, TOGETHER = 64, 3
 #: Documents compared at once.
 BLOCK = 2048
@@ -84,14 +84,14 @@ def runs_for(similarity: float, recall: float) -> int:
     return math.ceil(-math.log((1 - recall) / 2) / (CHOICES * similarity))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
-    """The shingle that comes first in each of ``SLOTS`` orders.
+def signature(shingles: np.ndarray, slots: int = SLOTS) -> np.ndarray:
+    """The shingle that comes first in each of ``slots`` orders.
 
     Two texts agree in each with the probability of their similarity.  Every order
     takes all shingles, so that this holds independently for texts with few of them too.
     """
-    factors = mixed(np.arange(SLOTS, dtype=np.uint64), 11) | np.uint64(1)
-    out = np.full(SLOTS, 2 ** 64 - 1, dtype=np.uint64)
+    factors = mixed(np.arange(slots, dtype=np.uint64), 11) | np.uint64(1)
+    out = np.full(slots, 2 ** 64 - 1, dtype=np.uint64)
     for low in range(0, len(shingles), 2048):
         np.minimum(out, (shingles[low:low + 2048] * factors[:, None]).min(axis=1), out=out)
     return out.astype("<u4")
@@ -108,8 +108,17 @@ def least_equal(similarity: float, recall: float) -> int:
 
 
 def splits_for(similarity: float, recall: float) -> int:
-    """Splits of a large group after which a pair at the threshold has stayed together once."""
-    return min(SLOTS // TOGETHER, math.ceil(math.log(1 - recall) / math.log(1 - similarity ** TOGETHER)))
+    """Splits of a large group that all part a pair at the threshold with a quarter of the allowed probability."""
+    return math.ceil(math.log((1 - recall) / 4) / math.log(1 - similarity ** TOGETHER))
+
+
+def split_paths(signatures: np.ndarray, splits: int) -> np.ndarray:
+    """For each text (row) and split, a hash of the ``TOGETHER`` sampled shingles that the split goes by."""
+    slots = signatures.astype(np.uint64)
+    paths = np.zeros((len(slots), splits), dtype=np.uint64)
+    for k in range(TOGETHER):
+        paths = mixed(paths + slots[:, k * splits:(k + 1) * splits], k)
+    return mixed(paths + np.arange(splits, dtype=np.uint64), 9)
 
 
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -185,11 +194,7 @@ def _candidates(distinct: DataFrame, similarity: float, recall: float) -> DataFr
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
-                slots = np.stack([np.frombuffer(s, dtype="<u4") for s in batch["signature"]]).astype(np.uint64)
-                paths = np.zeros((len(batch), splits), dtype=np.uint64)
-                for k in range(TOGETHER):
-                    paths = mixed(paths + slots[:, k * splits:(k + 1) * splits], k)
-                paths = mixed(paths + np.arange(splits, dtype=np.uint64), 9)
+                paths = split_paths(np.stack([np.frombuffer(s, dtype="<u4") for s in batch["signature"]]), splits)
                 yield pd.DataFrame({"rep": np.repeat(batch["rep"].to_numpy(), splits), "path": paths.view(np.int64).ravel()})
 
     again = met(distinct.join(crowded, "rep", "left_semi").select("rep", "signature")
@@ -202,7 +207,7 @@ def _candidates(distinct: DataFrame, similarity: float, recall: float) -> DataFr
     def alike(part: pd.DataFrame) -> pd.DataFrame:
         slots = np.stack([np.frombuffer(s, dtype="<u4") for s in part["signature"]])
         equal = np.zeros((len(part), len(part)), dtype=np.uint8)
-        for column in slots.T:
+        for column in slots.T[:SLOTS]:
             equal += column[:, None] == column
         a, b = np.nonzero(np.triu(equal >= least, 1))
         rep, root = part["rep"].to_numpy(), forest(len(part), [(a, b)])
@@ -223,7 +228,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, reca
     smallest doc_id reachable by links, and one row with that id is kept.  Texts without words (null, empty)
     link with nothing.  Columns other than doc_id and text are ignored.
     """
-    runs = runs_for(similarity, recall)
+    runs, slots = runs_for(similarity, recall), max(SLOTS, TOGETHER * splits_for(similarity, recall))
 
     @F.pandas_udf("digest binary, paths array<long>, signature binary")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -233,7 +238,7 @@ def similar_texts(docs: DataFrame, similarity: float = 0.8, words: int = 5, reca
             for text in batch:
                 shingles = shingler(text)
                 paths = np.concatenate([chosen_paths(shingles, run + 1) for run in range(runs)])
-                out.append((hashlib.md5(shingles.tobytes()).digest(), paths.view(np.int64), signature(shingles).tobytes())
+                out.append((hashlib.md5(shingles.tobytes()).digest(), paths.view(np.int64), signature(shingles, slots).tobytes())
                            if len(shingles) else (None, None, None))
             yield pd.DataFrame(out, columns=["digest", "paths", "signature"])
 

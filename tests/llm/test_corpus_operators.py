@@ -135,6 +135,20 @@ def test_short_similar_texts_are_linked(spark):
     assert sum(r.n_links for r in got) >= 0.998 * len(rows)
 
 
+@pytest.mark.parametrize("shared, total", [(8, 10), (16, 20), (40, 50), (5, 10), (20, 40)])
+def test_splits_of_large_groups_keep_short_similar_texts_together(shared, total):
+    make = np.random.default_rng(3)
+    splits = similar_texts.splits_for(shared / total, 0.999)
+    slots = max(similar_texts.SLOTS, similar_texts.TOGETHER * splits)
+    pairs = []
+    for _ in range(5000):
+        values = make.integers(0, 2 ** 64, total, dtype=np.uint64)
+        half = (shared + total) // 2
+        pairs += [np.sort(values[:half]), np.sort(np.concatenate([values[:shared], values[half:]]))]
+    paths = similar_texts.split_paths(np.stack([similar_texts.signature(p, slots) for p in pairs]), splits)
+    assert (paths[::2] == paths[1::2]).any(axis=1).mean() >= 0.999
+
+
 @pytest.mark.parametrize("block", [2048, 7])
 def test_similar_vectors_equal_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(vectors, "BLOCK", block)
