@@ -1,7 +1,7 @@
 """Exact BPE encoding by dynamic programming over prefixes, and decoding.
 
 For every prefix of a word, its encoding ends in one certain token.  That token
-is found among the vocabulary entries that end there, which a suffix automaton
+is found among the vocabulary entries that end there, which an Aho-Corasick automaton
 lists: it is the one compatible with the token stored for the prefix before it,
 that is, the pair stays as it is when the two are encoded together.  Following
 the stored tokens back from the end gives the ids, without replaying merges.
