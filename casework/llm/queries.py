@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.llm import exact_dedup, packing, quality, repeats, secrets, similar_texts, toxicity, vectors, warc, word_pairs
+from casework.llm import (exact_dedup, mixing, packing, quality, repeats, secrets, similar_texts, toxicity, vector_codes,
+                          vectors, warc, word_pairs)
 from casework.runtime import fresh_dir
 
 
@@ -98,3 +99,15 @@ def unrepeated_documents(spark: SparkSession, folder: str) -> DataFrame:
     length = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["end"] - r["start"])
     return repeats.repeated_passages(_table(spark, folder, "documents")).select(
         "doc_id", "n_bytes", length.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents; in order of their names, sources weigh 1, 2, 3, 1, 2, 3 and so on."""
+    return mixing.words_taken(_table(spark, folder, "documents"), lambda rank: rank % 3 + 1)
+
+
+def coded_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Code every embedding in four bytes, with its error, its label's and a digest of the codebooks."""
+    codes, books = vector_codes.vector_codes(_table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
