@@ -129,7 +129,10 @@ def drawn_blocks(sources: DataFrame, block: int, shard_blocks: int, seed: int) -
     known = stored(_with_earlier_sums(known, over_from=over, under_from=under).select(
         "key", "blocks", "quota", "drawn", "over_from", "under_from"), "source-draws")
     earlier = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # The few rows stand for many draws, so they are dealt to a fixed number of tasks instead of one by their size.
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = (counts.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0))).join(known, "key")
+                .repartition(tasks, "shard", "key")
                 .select("shard", "key", "blocks", "quota", "over_from",
                         F.explode(F.sequence(F.col("first"), F.col("first") + F.col("n") - 1)).alias("draw")))
     kept = numbered.where("draw < quota").select("shard", "key", "blocks", "draw")
