@@ -149,5 +149,6 @@ def codebook_digest(books: list[np.ndarray]) -> str:
 
 def with_label_errors(codes: DataFrame) -> DataFrame:
     """``codes`` with ``label_error``, the sum of ``error`` over all rows of the same label; nulls are one label."""
+    codes = stored(codes, "vector-codes")
     totals = codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
     return codes.join(totals, F.col("label").eqNullSafe(F.col("of"))).drop("of")
