@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import (clues, custody, edits, feed, inserts, lab, links, quality,
+from casework.operators import (administration, clues, custody, edits, feed, inserts, lab, links, quality,
                                  registers, reports, resolve)
 from casework.plans import load, publish
 from casework.runtime import fresh_dir
@@ -288,6 +288,28 @@ def maintain_clues(spark: SparkSession, root: str, tables_out: str | None = None
     return done.clues
 
 
+def _maintained(done: administration.Maintained, tables_out: str | None) -> DataFrame:
+    """The table after all changes; refused changes are written below ``tables_out`` if it is given."""
+    if tables_out:
+        done.refused.write.parquet(f"{tables_out}/refused_changes")
+    return done.table
+
+
+def maintain_case_records(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """The case records that remain after the additions, edits and deletions of the administrative feed."""
+    return _maintained(administration.maintain_case_records(*_read(spark, root, "case_records", "cases", "admin_feed")), tables_out)
+
+
+def maintain_nominations(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """All nominations after the additions and status changes of the administrative feed."""
+    return _maintained(administration.maintain_nominations(*_read(spark, root, "nominations", "cases", "persons", "admin_feed")), tables_out)
+
+
+def maintain_users(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """All accounts after the additions and edits of the administrative feed."""
+    return _maintained(administration.maintain_users(*_read(spark, root, "users", "admin_feed")), tables_out)
+
+
 def actor_activity(spark: SparkSession, root: str) -> DataFrame:
     return feed.actor_activity(*_read(spark, root, "change_feed", "users"))
 

@@ -172,6 +172,8 @@ BYTE_LIMITS: dict[str, dict[str, int]] = {
     "custody_log": {"access_type": 30, "reason": 500, "signature_proof": 500, "is_locked": 1},
     "lab_requests": {"requested_by": 100, "analysis_type": 100, "status": 30},
     "users": {"username": 50, "role": 20, "full_name": 100},
+    "case_records": {"record_type": 50, "prepared_by": 100},
+    "nominations": {"nominated_by": 100, "role_in_case": 100},
 }
 
 # Allowed values of the enumerated columns (case-sensitive; NULL always passes).
