@@ -17,6 +17,7 @@ from casework.schema import BYTE_LIMITS
 class ClueChanges(NamedTuple):
     clues: DataFrame
     refused: DataFrame
+    applied: DataFrame  # change_id and row_id, the clue added or deleted
 
 
 def maintain_clues(clues: DataFrame, cases: DataFrame, evidence: DataFrame,
@@ -55,6 +56,7 @@ def maintain_clues(clues: DataFrame, cases: DataFrame, evidence: DataFrame,
         .groupBy("clue_id").agg(F.min("change_id").alias("change_id")))
     remaining = (clues.unionByName(new.select(*clues.columns))
                  .join(gone.select("clue_id"), "clue_id", "left_anti").select(*clues.columns))
-    accepted = new.select("change_id").unionByName(gone.select("change_id"))
-    return ClueChanges(remaining, changes.join(accepted, "change_id", "left_anti")
-                       .select("change_id", "op", "row_id", "clue_values"))
+    applied = (new.select("change_id", F.col("clue_id").alias("row_id"))
+               .unionByName(gone.select("change_id", F.col("clue_id").alias("row_id"))))
+    return ClueChanges(remaining, changes.join(applied.select("change_id"), "change_id", "left_anti")
+                       .select("change_id", "op", "row_id", "clue_values"), applied)

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from casework.functions import instant
 from casework.operators.scan import change_bucket, latest_before, number_in_order
-from casework.runtime import cut_lineage
+from casework.runtime import cut_lineage, written
 
 def before(f: str) -> Column:
     """The field's value just before the edit."""
@@ -99,7 +99,7 @@ def resolve(staged: DataFrame, key: str, fields: list[str], pre_reason: Column,
         if extra is not None:
             d = extra(d)
         d = d.withColumn("_reason", F.coalesce(F.col("_pre"), decide(d)))
-        d = cut_lineage(d.withColumn("_new", F.col("_reason").isNull()))
+        d = written(d.withColumn("_new", F.col("_reason").isNull()), "edit-round")
         changing = d.where(F.col("_new") != F.col("_acc"))
         if changing.limit(1).count() == 0:
             out = d.drop("_new")

@@ -73,6 +73,17 @@ def max_before(df: DataFrame, key: str | None, specs: dict[str, Column],
     return out.drop(*drop)
 
 
+def sum_before(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """For each row, the sum of ``value`` over the rows of its key with smaller ``change_id``; one row per key and change."""
+    d = df.withColumn("_bucket", change_bucket())
+    earlier = Window.partitionBy(key, "_bucket").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (d.groupBy(key, "_bucket").agg(F.sum(value).alias("_all"))
+             .select(key, "_bucket", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_carry")))
+    return (d.withColumn(out, F.coalesce(F.sum(value).over(earlier), F.lit(0))).join(carry, [key, "_bucket"])
+            .withColumn(out, F.col(out) + F.col("_carry")).drop("_bucket", "_carry"))
+
+
 def latest_before(df: DataFrame, key: str, specs: dict[str, tuple[Column, Column]],
                   order_cols: list[str] | None = None, bucket: Column | None = None) -> DataFrame:
     """For each row, the value carried by the latest earlier row of its key meeting a condition.

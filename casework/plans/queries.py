@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from casework.operators import (administration, clues, custody, edits, feed, inserts, lab, links, quality,
                                  registers, reports, resolve)
+from casework.operators.investigators import investigator_profiles
+from casework.operators.investigators import maintain_investigators as investigator_changes
+from casework.plans import administration as admin_plans
 from casework.plans import load, publish
-from casework.runtime import fresh_dir
+from casework.runtime import cut_lineage, fresh_dir
 from casework.schema import STORED_TABLES
 from casework.sources import snapshot
 from casework.sources.tables import read_table
@@ -310,6 +313,31 @@ def maintain_users(spark: SparkSession, root: str, tables_out: str | None = None
     return _maintained(administration.maintain_users(*_read(spark, root, "users", "admin_feed")), tables_out)
 
 
+INVESTIGATOR_TABLES = ["persons", "investigators", "suspects", "assignments", "custody_log", "nominations"]
+
+
+def maintain_investigators(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """Investigators with their persons after the administrative feed.
+
+    If ``tables_out`` is given, persons, investigators and refused changes are written below it.
+    """
+    done = investigator_changes(_tables(spark, root, INVESTIGATOR_TABLES), read_table(spark, root, "admin_feed"))
+    if tables_out:
+        publish.write_outputs(spark, {"persons": done.persons, "investigators": done.investigators,
+                                      "refused_changes": done.refused}, tables_out)
+    return investigator_profiles(done)
+
+
+def apply_admin_feed(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """What became of each administrative change; the altered tables and refused changes go to ``tables_out``, or a fresh folder."""
+    t = _tables(spark, root, [*INVESTIGATOR_TABLES, "cases", "evidence", "case_records", "users", "clues"])
+    done = admin_plans.apply_admin_feed(t, read_table(spark, root, "admin_feed"))
+    outcomes = cut_lineage(done.outcomes)
+    publish.write_outputs(spark, done.tables | {"refused_changes": outcomes.where("outcome <> 'applied'")},
+                          tables_out or fresh_dir(spark, "administration"))
+    return outcomes
+
+
 def actor_activity(spark: SparkSession, root: str) -> DataFrame:
     return feed.actor_activity(*_read(spark, root, "change_feed", "users"))
 

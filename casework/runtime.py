@@ -41,3 +41,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` reliably (it survives executor loss) and drop its lineage."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table below the checkpoint root and read back.
+
+    Loops hand their state on this way: a checkpoint keeps the estimated size of
+    its plan, which joins multiply from round to round until planning fails; a
+    written table has the size of its files.
+    """
+    folder = fresh_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
