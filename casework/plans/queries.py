@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import (administration, clues, custody, edits, feed, inserts, lab, links, quality,
+from casework.operators import (administration, archive, clues, custody, edits, feed, inserts, lab, links, quality,
                                  registers, reports, resolve)
 from casework.operators.investigators import investigator_profiles
 from casework.operators.investigators import maintain_investigators as investigator_changes
@@ -575,6 +575,20 @@ def export_case_snapshot(spark: SparkSession, root: str, tables_out: str | None
                                   tables_out or fresh_dir(spark, "snapshot"))
 
 
+def archive_cases(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """Rows moved and kept per table.
+
+    The tables go to ``archive`` and ``working`` below ``tables_out``, or a fresh
+    folder, and the archived cases that had to stay to ``held_back``.
+    """
+    out = tables_out or fresh_dir(spark, "archive")
+    done = archive.archive_cases(_tables(spark, root, [*archive.BY_CASE, *archive.BY_EVIDENCE]))
+    moved = publish.write_outputs(spark, done.moved, f"{out}/archive").withColumnRenamed("n_rows", "n_moved")
+    kept = publish.write_outputs(spark, done.kept, f"{out}/working").withColumnRenamed("n_rows", "n_kept")
+    done.held_back.write.parquet(f"{out}/held_back")
+    return moved.join(kept, "table_name")
+
+
 REPORT_TABLES = ["cases", "assignments", "evidence", "clues", "custody_log", "persons",
                  "evidence_links", "suspects", "lab_requests", "investigators"]
 
