@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples of labelled documents to fit the classifiers on."""
+"""Bounded, repeatable samples to fit models on."""
 
 from __future__ import annotations
 
@@ -9,6 +9,15 @@ from pyspark.sql import functions as F
 from casework.llm.tables import text_of
 
 
+def share_of(rows: DataFrame, wanted: int, *key: str) -> DataFrame:
+    """About ``wanted`` of ``rows``, chosen by a hash of ``key``, and never more than twice as many.
+
+    A filter finds them, so the driver gets no more the more partitions there are.
+    """
+    share = min(1.0, wanted / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(*key), F.lit(1 << 30)) < int(share * (1 << 30))).limit(2 * wanted)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
     """doc_id, text and label (0 or 1) of up to ``per_class`` documents of each label.
 

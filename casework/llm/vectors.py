@@ -2,8 +2,10 @@
 
 Every vector has a home cell.  A partner within the wanted similarity can only
 live in another cell if the vector lies close enough to the border between the
-two, so it is also shown, as a guest, to exactly those cells.  That makes the
-search complete, however the centres happen to lie.
+two, so it is also shown, as a guest, to the nearest of those cells.  Their
+number is limited, so the work per vector stays the same however many cells
+there are.  With few cells the search is complete; with many it can miss pairs
+whose similarity is just sufficient.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.llm.components import connected, forest
+from casework.llm.samples import share_of
 from casework.llm.tables import map_groups, stored
 
 BLOCK = 2048
@@ -44,14 +47,16 @@ def unit(vectors: pd.Series, width: int) -> np.ndarray:
 
 
 def near_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_000,
-                 cell_size: int = 1000) -> DataFrame:
+                 cell_size: int = 1000, visits: int = 8) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of ``embeddings`` (vec_id, embedding).
 
     Two vectors are linked if their cosine, in double precision, is ``least`` or
     more.  ``n_links`` counts the other rows linked directly; ``component_id`` is
     the smallest vec_id reachable, and that vector is kept.  Null and zero
     vectors, and those with null or non-finite components, link with nothing, nor do
-    vectors of different lengths.  The centres are fitted to at most ``sample`` vectors.
+    vectors of different lengths.  The centres are fitted to about ``sample`` vectors.
+    Every vector is compared in its home cell and at most ``visits`` - 1 others.
+    Repeated rows link with each other; no rows in, no rows out.
     """
     rows = stored(embeddings.select(embeddings["vec_id"].cast("long").alias("vec_id"),
                                     embeddings["embedding"].cast("array<double>").alias("embedding")), "vectors")
@@ -62,7 +67,7 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_00
     distinct = stored(rows.where(usable).groupBy("embedding")
                       .agg(F.min("vec_id").alias("rep"), F.count(F.lit(1)).alias("copies"))
                       .withColumn("width", F.size("embedding")), "distinct-vectors")
-    found = stored(_linked(distinct, least, sample, cell_size), "vector-links")
+    found = stored(_linked(distinct, least, sample, cell_size, visits), "vector-links")
     groups = connected(found.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     known = (distinct.join(links, "rep", "left").join(groups.withColumnRenamed("node", "rep"), "rep", "left")
@@ -75,12 +80,14 @@ def near_vectors(embeddings: DataFrame, least: float = 0.95, sample: int = 20_00
             .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
 
 
-def _linked(distinct: DataFrame, least: float, sample: int, cell_size: int) -> DataFrame:
+def _linked(distinct: DataFrame, least: float, sample: int, cell_size: int, visits: int) -> DataFrame:
     """rep, links and root: from each block, a vector's links and the smallest vector of its group there."""
     count, longest = distinct.agg(F.count(F.lit(1)), F.coalesce(F.max("width"), F.lit(0))).first()
     if not count:
         return distinct.select("rep", F.col("copies").alias("links"), F.col("rep").alias("root"))
-    chosen = distinct.orderBy(F.xxhash64("rep"), "rep").limit(sample).select("embedding").toPandas()
+    chosen = share_of(distinct, sample, "rep").select("rep", "embedding").toPandas().sort_values("rep")
+    if not len(chosen):
+        chosen = distinct.limit(1).toPandas()
     centres = spherical_means(unit(chosen["embedding"], longest), max(1, min(count // cell_size, len(chosen) // 8)))
     reach = np.sqrt(max(0.0, 2 - 2 * least)) + 1e-6
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T)) * reach
@@ -93,7 +100,10 @@ def _linked(distinct: DataFrame, least: float, sample: int, cell_size: int) -> D
                 home = near.argmax(axis=1)
                 best = near[np.arange(len(part)), home]
                 # A pair in two cells is compared in the lower one, so guests only visit lower cells.
-                row, cell = np.nonzero((best[:, None] - near <= apart[home]) & (np.arange(len(centres)) <= home[:, None]))
+                close = (best[:, None] - near <= apart[home]) & (np.arange(len(centres)) <= home[:, None])
+                if len(centres) > visits:
+                    close &= near >= np.partition(near, -visits, axis=1)[:, -visits, None]
+                row, cell = np.nonzero(close)
                 out = part.iloc[row][["rep", "copies", "embedding"]]
                 yield out.assign(cell=cell.astype("int32"), guest=cell != home[row])
 

@@ -21,6 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casework.llm.samples import share_of
 
 DICTIONARY_MAGIC = 0x184D2A5D
 #: An empty skippable frame (magic 0x184D2A50, length 0), which is plain ASCII.
@@ -31,15 +32,14 @@ RECORDS = ("page_id long, url string, record_type string, refers_to long, payloa
 
 def train_dictionary(pages: DataFrame, samples: int = 1000, sample_chars: int = 16_384,
                      size: int = 65_536) -> bytes:
-    """A dictionary from ``samples`` pages, chosen by hash, of which at most ``sample_chars`` are used.
+    """A dictionary from about ``samples`` pages, chosen by hash, of which at most ``sample_chars`` are used.
 
     Empty bytes if there are too few pages to train on.
     """
     html = F.substring(F.coalesce(pages["html"], F.lit("")), 1, sample_chars)
-    chosen = (pages.select(html.alias("html"), F.xxhash64("page_id", "url").alias("h"))
-              .orderBy("h").limit(samples).select("html").collect())
+    chosen = sorted(r[0].encode() for r in share_of(pages, samples, "page_id", "url").select(html).collect() if r[0])
     try:
-        return zstandard.train_dictionary(size, [r[0].encode() for r in chosen if r[0]]).as_bytes()
+        return zstandard.train_dictionary(size, chosen).as_bytes()
     except (zstandard.ZstdError, ValueError):
         return b""
 
@@ -59,22 +59,21 @@ def with_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
                     F.when(~F.col("page_id").eqNullSafe(F.col("holder")), F.col("holder")).alias("refers_to")))
 
 
-def _record(page_id, url, html, refers_to, date: str) -> bytes:
+def _record(page_id: str | None, url: str | None, html: str, refers_to: str | None, date: str) -> bytes:
     """One record: a response, or a revisit that keeps the HTTP header and refers to the response."""
     payload = html.encode()
     http = (f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
             f"Content-Length: {len(payload)}\r\n\r\n").encode()
-    revisit = not pd.isna(refers_to)
+    revisit = refers_to is not None
     block = http if revisit else http + payload
-    name = "" if pd.isna(page_id) else int(page_id)
     lines = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
-             f"WARC-Record-ID: <urn:page:{name}>", f"WARC-Date: {date}",
+             f"WARC-Record-ID: <urn:page:{page_id or ''}>", f"WARC-Date: {date}",
              "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(payload).digest()).decode(),
              "Content-Type: application/http; msgtype=response", f"Content-Length: {len(block)}"]
     if url is not None:
         lines.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if revisit:
-        lines += [f"WARC-Refers-To: <urn:page:{int(refers_to)}>",
+        lines += [f"WARC-Refers-To: <urn:page:{refers_to}>",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
@@ -97,7 +96,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
             yield pd.DataFrame({"frame": [head, *out] if head else out})
             head = b""
 
-    (with_revisits(pages).mapInPandas(frames, "frame binary").select(F.col("frame").cast("string"))
+    # Ids pass as text: pandas would turn integers with nulls into inexact numbers.
+    records = with_revisits(pages).select(F.col("page_id").cast("string"), "url", "html", F.col("refers_to").cast("string"))
+    (records.mapInPandas(frames, "frame binary").select(F.col("frame").cast("string"))
      .write.option("lineSep", EMPTY_FRAME).text(folder))
 
 
@@ -121,28 +122,33 @@ def parse_archive(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
 def read_archives(spark: SparkSession, folder: str, rows: int = 256) -> DataFrame:
     """The records of all archive files in ``folder``; a revisit has a null payload.
 
-    ``payload_bytes`` and the bare hexadecimal SHA-1 describe the full payload.
+    ``payload_bytes`` and the bare hexadecimal SHA-1 describe the full payload, as
+    read back from responses and as stated by revisits.
     """
-    def number(field: str | None):
+    def number(field: str | None) -> str | None:
         digits = re.search(r"-?\d+", field or "")
-        return int(digits[0]) if digits else None
+        return digits[0] if digits else None
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = ["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"]
-        table = lambda out: pd.DataFrame(out, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
+        table = lambda out: pd.DataFrame(out, columns=names)
         for content in (c for batch in batches for c in batch["content"]):
             out = []
             for fields, block in parse_archive(content):
                 http, _, payload = block.partition(b"\r\n\r\n")
                 revisit = fields["WARC-Type"] == "revisit"
-                digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+                if revisit:  # only the headers know what the page held
+                    length = int(re.search(rb"Content-Length: (\d+)", http)[1])
+                    digest = base64.b32decode(fields["WARC-Payload-Digest"].removeprefix("sha1:")).hex()
+                else:
+                    length, digest = len(payload), hashlib.sha1(payload).hexdigest()
                 out.append((number(fields["WARC-Record-ID"]), fields.get("WARC-Target-URI"), fields["WARC-Type"],
-                            number(fields.get("WARC-Refers-To")),
-                            int(re.search(rb"Content-Length: (\d+)", http)[1]), digest,
-                            None if revisit else payload))
+                            number(fields.get("WARC-Refers-To")), length, digest, None if revisit else payload))
                 if len(out) >= rows:
                     yield table(out)
                     out = []
             yield table(out)
 
-    return spark.read.format("binaryFile").load(folder).select("content").mapInPandas(records, RECORDS)
+    texts = RECORDS.replace("page_id long", "page_id string").replace("refers_to long", "refers_to string")
+    return (spark.read.format("binaryFile").load(folder).select("content").mapInPandas(records, texts)
+            .withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")}))

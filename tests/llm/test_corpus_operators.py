@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from casework.llm import exact_dedup, packing, quality, repeats, secrets, similar_texts, toxicity, vectors, warc, word_pairs
+from casework.llm.samples import share_of
 
 DOCS = "doc_id long, text string, kept string, score double"
 WORDS = [a + b for a in ("ba", "ko", "ti", "ru", "se", "mo") for b in ("lan", "vik", "dor", "pes", "gum", "rit", "zal")]
@@ -93,7 +94,7 @@ def test_encoding_equals_the_library(spark, odd_rows):
 def test_archives_give_back_every_page(spark, tmp_path):
     long = "<p>" + prose(4, 400) + "</p>"
     pages = [(1, "http://a.example/ x", long), (2, None, long), (3, "http://b.example/", None), (4, "u", "short"),
-             (5, "u", "short"), (6, "ü", prose(5, 3000))]
+             (5, "u", "short"), (6, "ü", prose(5, 3000)), (2 ** 60 + 1, "u", prose(6, 300)), (2 ** 60 + 3, "u", prose(6, 300))]
     df = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)
     warc.write_archives(df, str(tmp_path / "archives"))
     got = {r.page_id: r for r in warc.read_archives(spark, str(tmp_path / "archives")).collect()}
@@ -103,6 +104,8 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert (r.payload_bytes, r.payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
         if page_id == 1:
             assert (r.record_type, r.refers_to, r.payload) == ("revisit", 2, None)
+        elif page_id == 2 ** 60 + 1:
+            assert (r.record_type, r.refers_to, r.payload) == ("revisit", 2 ** 60 + 3, None)
         else:
             assert (r.record_type, r.refers_to, bytes(r.payload)) == ("response", None, data)
 
@@ -166,6 +169,26 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch, block):
     assert all((r.vec_id == r.component_id) == r.kept for r in got.values())
 
 
+def test_few_visits_find_nearly_all_similar_vectors(spark):
+    make = np.random.default_rng(8)
+    groups = make.normal(size=(40, 32))
+    base = groups[make.integers(0, 40, 3000)] + make.normal(size=(3000, 32)) * 0.5
+    near = base + make.normal(size=base.shape) * np.linalg.norm(base, axis=1, keepdims=True) * 0.05  # cosines from 0.95 to 0.98
+    rows = np.concatenate([base, near])
+    got = vectors.near_vectors(spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>"), cell_size=60)
+    unit = rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.95).sum() - len(rows)
+    found = got.agg(F.sum("n_links")).first()[0]
+    assert 0.9 * want <= found <= want
+
+
+def test_large_tables_send_a_bounded_sample(spark):
+    rows = spark.range(50_000, numPartitions=200)
+    assert 800 < share_of(rows, 1000, "id").count() < 1200
+    assert share_of(rows.select(F.lit(1).alias("id")), 1000, "id").count() in (0, 2000)
+    assert share_of(rows.limit(0), 10, "id").count() == 0 and share_of(rows.limit(7), 10, "id").count() == 7
+
+
 def test_repeated_passages_equal_brute_force(spark, odd_rows):
     shared = prose(9, 40)
     rows = odd_rows + [(20, prose(10) + shared + prose(11)), (21, shared + prose(12)), (22, shared + "." + shared)]
