@@ -71,7 +71,7 @@ def _rejects(resolved: DataFrame, target: str, key: str) -> DataFrame:
 
 # --- cases ---------------------------------------------------------------
 
-def _case_reason(d: DataFrame):
+def case_fault(d: DataFrame):
     title = merged("title")
     status = merged("current_status")
     return (F.when(title.isNull(), "title_missing")
@@ -88,7 +88,7 @@ def resolve_case_edits(cases: DataFrame, changes: DataFrame) -> DataFrame:
     staged = stage_edits(_edits(changes, "cases", "case_id"), cases, "case_id", CASE_FIELDS)
     pre = (F.when(~F.col("_stored"), "unknown_key")
            .when(_date_bad("cases"), "bad_date"))
-    return resolve(staged, "case_id", CASE_FIELDS, pre, _case_reason)
+    return resolve(staged, "case_id", CASE_FIELDS, pre, case_fault)
 
 
 def case_history(resolved: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def edit_cases(cases: DataFrame, changes: DataFrame, dual_log: bool = False,
 
 # --- evidence ------------------------------------------------------------
 
-def _evidence_reason(d: DataFrame):
+def evidence_fault(d: DataFrame):
     status = merged("status")
     return (F.when(merged("type").isNull(), "type_missing")
             .when(byte_length(merged("type")) > 50, "type_length")
@@ -152,7 +152,7 @@ def resolve_evidence_edits(evidence: DataFrame, changes: DataFrame) -> DataFrame
                          EVIDENCE_FIELDS, carry=["case_id"])
     pre = (F.when(~F.col("_stored"), "unknown_key")
            .when(_date_bad("evidence"), "bad_date"))
-    return resolve(staged, "evidence_id", EVIDENCE_FIELDS, pre, _evidence_reason)
+    return resolve(staged, "evidence_id", EVIDENCE_FIELDS, pre, evidence_fault)
 
 
 def evidence_history(resolved: DataFrame) -> DataFrame:
@@ -202,10 +202,12 @@ def edit_evidence(evidence: DataFrame, changes: DataFrame, dual_log: bool = Fals
 
 # --- lab requests --------------------------------------------------------
 
-def _lab_reason(d: DataFrame):
+def lab_fault(d: DataFrame):
     status = merged("status")
     return (F.when(merged("requested_by").isNull(), "requested_by_missing")
             .when(merged("analysis_type").isNull(), "analysis_type_missing")
+            .when(byte_length(merged("requested_by")) > 100, "requested_by_length")
+            .when(byte_length(merged("analysis_type")) > 100, "analysis_type_length")
             .when(status.isNotNull() & ~status.isin(S.LAB_STATUSES), "status_invalid"))
 
 
@@ -223,7 +225,7 @@ def update_rows(lab_requests: DataFrame, evidence: DataFrame, changes: DataFrame
     pre = (F.when(~F.col("_stored"), "unknown_key")
            .when(F.col("evidence_id").isNotNull() & F.col("_ev_ok").isNull(), "unknown_evidence")
            .when(_date_bad("lab_requests"), "bad_date"))
-    r = resolve(staged, "request_id", LAB_FIELDS, pre, _lab_reason)
+    r = resolve(staged, "request_id", LAB_FIELDS, pre, lab_fault)
     return EditResult(final_rows(lab_requests, r, "request_id", LAB_FIELDS), None, None,
                       _rejects(r, "lab_requests", "request_id"), r)
 
@@ -252,7 +254,7 @@ def set_status(lab_requests: DataFrame, changes: DataFrame) -> DataFrame:
 
 # --- suspects and their persons -----------------------------------------
 
-def _person_reason(d: DataFrame):
+def person_fault(d: DataFrame):
     name = merged("full_name")
     cnic = merged("cnic")
     return (F.when(name.isNull(), "name_missing")
@@ -312,7 +314,7 @@ def update_persons(suspects: DataFrame, persons: DataFrame, changes: DataFrame)
         return d.withColumn("_cnic_taken", taken).drop("_ck", "_pmax", "_pneg", "_changes_cnic")
 
     pre = F.when(~F.col("_stored") | ~F.col("_has_person"), "unknown_key")
-    r = resolve(staged, "suspect_id", fields, pre, _person_reason, extra=claims)
+    r = resolve(staged, "suspect_id", fields, pre, person_fault, extra=claims)
     final = final_rows(rows.drop("_pp"), r, "suspect_id", fields)
     history = (number_accepted(r, "history_id")
                .select("history_id", "suspect_id", before("threat_level").alias("old_threat_level"),

@@ -116,7 +116,7 @@ def maintain_investigators(t: dict[str, DataFrame], admin_feed: DataFrame, nomin
         steps = d.select("change_id", F.explode(F.array(
             F.struct(F.col("_result").alias("_id"), F.when(moved, 1).otherwise(0).alias("_step"), F.lit(True).alias("_claims")),
             F.struct(F.when(moved, F.col("_own")).alias("_id"), F.lit(-1).alias("_step"), F.lit(False).alias("_claims")))).alias("s"))
-        counts = sum_before(steps.select("change_id", "s.*").where("_id IS NOT NULL"), "_id", "_step", "_moves")
+        counts = sum_before(steps.select("change_id", "s.*").where("_id IS NOT NULL"), "_id", {"_moves": "_step"})
         counts = counts.where("_claims").join(holders, "_id", "left").select(
             "change_id", (F.coalesce("_holders", F.lit(0)) + F.col("_moves")).alias("_held"))
         d = d.join(counts, "change_id", "left")

@@ -73,15 +73,18 @@ def max_before(df: DataFrame, key: str | None, specs: dict[str, Column],
     return out.drop(*drop)
 
 
-def sum_before(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
-    """For each row, the sum of ``value`` over the rows of its key with smaller ``change_id``; one row per key and change."""
+def sum_before(df: DataFrame, key: str, sums: dict[str, str]) -> DataFrame:
+    """For each row, sums over the rows of its key with smaller ``change_id``; one row per key and change.
+
+    ``sums`` maps an output name to the column that is summed.
+    """
     d = df.withColumn("_bucket", change_bucket())
     earlier = Window.partitionBy(key, "_bucket").orderBy("change_id").rowsBetween(Window.unboundedPreceding, -1)
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = (d.groupBy(key, "_bucket").agg(F.sum(value).alias("_all"))
-             .select(key, "_bucket", F.coalesce(F.sum("_all").over(before), F.lit(0)).alias("_carry")))
-    return (d.withColumn(out, F.coalesce(F.sum(value).over(earlier), F.lit(0))).join(carry, [key, "_bucket"])
-            .withColumn(out, F.col(out) + F.col("_carry")).drop("_bucket", "_carry"))
+    carry = (d.groupBy(key, "_bucket").agg(*[F.sum(v).alias(f"_a_{n}") for n, v in sums.items()])
+             .select(key, "_bucket", *[F.coalesce(F.sum(f"_a_{n}").over(before), F.lit(0)).alias(f"_c_{n}") for n in sums]))
+    return (d.withColumns({n: F.coalesce(F.sum(v).over(earlier), F.lit(0)) for n, v in sums.items()}).join(carry, [key, "_bucket"])
+            .withColumns({n: F.col(n) + F.col(f"_c_{n}") for n in sums}).drop("_bucket", *[f"_c_{n}" for n in sums]))
 
 
 def latest_before(df: DataFrame, key: str, specs: dict[str, tuple[Column, Column]],

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators import (administration, archive, clues, custody, edits, feed, inserts, lab, links, quality,
-                                 registers, reports, resolve)
+                                 refusals, registers, reports, resolve)
 from casework.operators.investigators import investigator_profiles
 from casework.operators.investigators import maintain_investigators as investigator_changes
 from casework.plans import administration as admin_plans
@@ -606,6 +606,12 @@ def apply_change_feed(spark: SparkSession, root: str, tables_out: str | None = N
     return publish.write_outputs(spark, outputs, tables_out or fresh_dir(spark, "applied"))
 
 
+def apply_change_feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Every change that is refused when the whole feed applies in change order, with the reason."""
+    t = _tables(spark, root, [*STORED_TABLES, "physical_states", "case_records", "nominations"])
+    return refusals.refused_changes(t, read_table(spark, root, "change_feed"))
+
+
 def stream_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Apply every change of the stored feed through the stream; rows per table after it."""
     base = _tables(spark, root, STORED_TABLES)
