@@ -67,14 +67,16 @@ CHANGED_KEYS = {"persons": "person_id", "suspects": "suspect_id", "cases": "case
 
 
 def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
-                                id_offsets: dict[str, int] | None = None
+                                id_offsets: dict[str, int] | None = None,
+                                earlier_logs: dict[str, DataFrame] | None = None
                                 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Apply a change feed; returns the output tables and, per altered table, its changed keys.
 
     Order: inserts (cases, evidence, transfers, lab requests, new suspects),
     then edits (cases, evidence, lab requests, suspects), then deletes
     (evidence before cases, then suspects).  ``id_offsets`` continues history
-    and log ids from earlier runs (keys: the output table names).
+    and log ids from earlier runs (keys: the output table names); rows that have
+    an entry in ``earlier_logs`` can't be deleted any more.
     """
     offsets = id_offsets or {}
     changes = cut_lineage(feed.dedupe_feed(change_feed))
@@ -107,8 +109,12 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
     cur["persons"] = edits.person_rows(up, cur["persons"])
     cur["suspects"] = up.table.select(*t["suspects"].columns)
 
-    dr = inserts.delete_rows(cur, allowed, logs={"cases": ("case_status_log", ce.log),
-                                                 "evidence": ("evidence_audit_log", ee.log)})
+    def logged(name: str, new: DataFrame, key: str) -> tuple[str, DataFrame]:
+        rows = new.select(key)
+        return name, rows.unionByName(earlier_logs[name].select(key)) if name in (earlier_logs or {}) else rows
+
+    dr = inserts.delete_rows(cur, allowed, logs={"cases": logged("case_status_log", ce.log, "case_id"),
+                                                 "evidence": logged("evidence_audit_log", ee.log, "evidence_id")})
     cur.update(dr.tables)
     dp = inserts.delete_persons(cur, allowed)
     cur.update(dp.tables)

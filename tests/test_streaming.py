@@ -5,6 +5,7 @@ The test lays the stored feed out as three files written one after another
 stops, delivers the rest with the first file sent again, and resumes.
 """
 
+import re
 import time
 
 import pytest
@@ -105,3 +106,38 @@ def test_an_edit_that_first_arrives_late_is_rejected_and_a_redelivery_is_not(spa
     assert stream.current_table(spark, f"{work}/state", cases, "case_id").first().title == "Title c"
     rejects = stream.appended(spark, f"{work}/state", "rejects", "change_id long, rule string")
     assert [(r.change_id, r.rule) for r in rejects.collect()] == [(2, "late_change")]
+
+
+def _apply(spark, feed, parts, start, work):
+    for i, part in enumerate(parts):
+        feed.where(F.col("change_id").isin(part)).write.parquet(f"{work}/inbox/{i}")
+        start(stream.feed_stream(spark, f"{work}/inbox/*/*.parquet"), f"{work}/state", f"{work}/checkpoint").awaitTermination()
+
+
+def test_merged_deltas_spare_later_batches_the_old_ones(spark, monkeypatch):
+    monkeypatch.setattr(stream, "MERGE_EVERY", 2)
+    cases = builders.cases(spark, [{"case_id": k, "title": "Old", "date_opened": builders.T0, "current_status": "OPEN"} for k in (1, 2, 3)])
+    feed = builders.feed(spark, [(i, "cases", "edit", i % 2 + 1, {"title": f"Title {'abcde'[i]}"}) for i in range(5)])
+    work = fresh_dir(spark, "test-merge")
+    _apply(spark, feed, [[i] for i in range(5)], lambda f, out, ck: stream.start_edit_stream(spark, f, cases, out, ck), work)
+    got = stream.current_table(spark, f"{work}/state", cases, "case_id")
+    assert {r.case_id: r.title for r in got.collect()} == {1: "Title e", 2: "Title d", 3: "Old"}
+    deltas = stream._deltas(spark, f"{work}/state", "table")
+    assert any("merged/table/3" in f for f in deltas.inputFiles())
+    # Folders of merged batches are pruned before anything is read.
+    assert re.search(r"PartitionFilters: \[[^]]*batch_id#\d+ > 3", deltas._jdf.queryExecution().executedPlan().toString())
+
+
+def test_a_row_logged_by_one_batch_is_not_deleted_by_the_next(spark):
+    names = ("persons", "investigators", "suspects", "assignments", "evidence", "evidence_links", "clues", "custody_log", "lab_requests")
+    base = {n: builders.table(spark, n, []) for n in names} | {
+        "cases": builders.cases(spark, [{"case_id": k, "title": "Old", "date_opened": builders.T0, "current_status": "OPEN"} for k in (1, 2)]),
+        "users": builders.table(spark, "users", [{"user_id": 1, "username": "admin.user", "role": "dba", "is_active": 1}])}
+    feed = builders.feed(spark, [(1, "cases", "edit", 1, {"current_status": "CLOSED"}), (2, "cases", "delete", 1, None),
+                                 (3, "cases", "delete", 2, None)])
+    work = fresh_dir(spark, "test-logged")
+    _apply(spark, feed, [[1], [2, 3]], lambda f, out, ck: stream.start_feed_stream(spark, f, base, out, ck), work)
+    tables, _, _ = stream.read_feed_state(spark, f"{work}/state", base)
+    assert [r.case_id for r in tables["cases"].collect()] == [1]
+    rejects = stream.appended(spark, f"{work}/state", "rejects", "change_id long, target string, rule string")
+    assert [(r.change_id, r.rule) for r in rejects.collect()] == [(2, "blocked:case_status_log")]
