@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casework import schema as S
@@ -31,6 +31,9 @@ DUAL_STATUS_REASONS = ("Auto-logged by TRG_CASE_STATUS_AUDIT", "Status updated v
 # Fields the edit form logged itself, after the database's rows, in its order.
 DUAL_EVIDENCE_FIELDS = [("TYPE", "type"), ("STATUS", "status")]
 
+#: Change ids that one task follows edit by edit when guessing which edits of a case are accepted.
+GUESSED_AT_ONCE = 16_384
+
 CASE_FIELDS = ["title", "description", "date_opened", "date_closed", "current_status"]
 EVIDENCE_FIELDS = ["type", "description", "collected_by", "collection_date", "status"]
 # Evidence fields whose changes are audited, in log order.
@@ -83,12 +86,45 @@ def case_fault(d: DataFrame):
             .when(merged("date_closed") < merged("date_opened"), "closed_before_opened"))
 
 
+def _likely_case_edits(edits: DataFrame) -> DataFrame:
+    """The edits that are accepted if each stretch of change ids starts from the stored case.
+
+    Only what earlier edits can change for later ones is followed, in order:
+    both dates, whether the status is NULL, and whether title and status are
+    valid.  That settles long chains of edits that depend on one another.
+    """
+    title_ok = lambda c: F.coalesce(~all_digits(c) & (byte_length(c) <= 200), F.lit(False))
+    status_ok = lambda c: c.isNull() | c.isin(S.CASE_STATUSES)
+    sup = lambda f: F.col(f"{f}__sup")
+    edit = F.struct(
+        "change_id", sup("date_opened").alias("sets_opened"), F.col("date_opened").alias("opened"), sup("date_closed").alias("sets_closed"),
+        F.col("date_closed").alias("closed"), sup("title").alias("sets_title"), title_ok(F.col("title")).alias("title"),
+        sup("current_status").alias("sets_status"), status_ok(F.col("current_status")).alias("status"), F.col("current_status").isNull().alias("no_status"))
+    stored = F.struct(
+        F.col("_st_date_opened").alias("opened"), F.col("_st_date_closed").alias("closed"), title_ok(F.col("_st_title")).alias("title"),
+        status_ok(F.col("_st_current_status")).alias("status"), F.col("_st_current_status").isNull().alias("no_status"),
+        F.array().cast("array<bigint>").alias("accepted"))
+
+    def step(row: Column, e: Column) -> Column:
+        pick = lambda name, sets: F.when(e[sets], e[name]).otherwise(row[name])
+        opened, closed, no_status = pick("opened", "sets_opened"), pick("closed", "sets_closed"), pick("no_status", "sets_status")
+        accept = (pick("title", "sets_title") & pick("status", "sets_status") & opened.isNotNull()
+                  & (closed.isNull() | (closed >= opened)) & (~no_status | row["no_status"]))
+        after = F.struct(opened.alias("opened"), closed.alias("closed"), F.lit(True).alias("title"), F.lit(True).alias("status"),
+                         no_status.alias("no_status"), F.concat(row["accepted"], F.array(e["change_id"])).alias("accepted"))
+        return F.when(F.coalesce(accept, F.lit(False)), after).otherwise(row)
+
+    runs = (edits.groupBy("case_id", change_bucket(width=GUESSED_AT_ONCE).alias("_stretch"))
+            .agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.first(stored).alias("stored")))
+    return runs.select(F.explode(F.aggregate("edits", F.col("stored"), step)["accepted"]).alias("change_id"))
+
+
 def resolve_case_edits(cases: DataFrame, changes: DataFrame) -> DataFrame:
     """Every case edit of the feed with its decision and before/after values."""
     staged = stage_edits(_edits(changes, "cases", "case_id"), cases, "case_id", CASE_FIELDS)
     pre = (F.when(~F.col("_stored"), "unknown_key")
            .when(_date_bad("cases"), "bad_date"))
-    return resolve(staged, "case_id", CASE_FIELDS, pre, case_fault)
+    return resolve(staged, "case_id", CASE_FIELDS, pre, case_fault, guess=_likely_case_edits)
 
 
 def case_history(resolved: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def stage_edits(changes: DataFrame, stored: DataFrame, key: str, fields: list[st
 
 def resolve(staged: DataFrame, key: str, fields: list[str], pre_reason: Column,
             decide: Callable[[DataFrame], Column],
-            extra: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+            extra: Callable[[DataFrame], DataFrame] | None = None,
+            guess: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Decide every edit in change order; returns the edits with their decision.
 
     ``pre_reason`` is the rejection that does not depend on earlier edits (NULL
@@ -74,6 +75,9 @@ def resolve(staged: DataFrame, key: str, fields: list[str], pre_reason: Column,
     may add columns derived from the current acceptance guess ``_acc`` (for
     rules that look across keys) before ``decide`` runs.
 
+    ``guess`` may name the edits (change_id) that are probably accepted; by
+    default, all that ``pre_reason`` lets pass are.  It only saves rounds.
+
     When decisions depend only on the key's own history (no ``extra``), a key
     whose decisions all agree with the guess is final, so later rounds only
     recompute the keys still changing.  The loop always ends: every round
@@ -86,6 +90,9 @@ def resolve(staged: DataFrame, key: str, fields: list[str], pre_reason: Column,
     base = cut_lineage(base)
     cols = base.columns
     current = base.withColumn("_acc", F.col("_pre").isNull())
+    if guess is not None:
+        likely = guess(base.where("_pre IS NULL")).select("change_id", F.lit(True).alias("_acc"))
+        current = base.join(likely, "change_id", "left").withColumn("_acc", F.coalesce("_acc", F.lit(False)))
     finished: list[DataFrame] = []
     while True:
         specs = {f"_p_{f}": (F.col("_acc") & F.col(f"{f}__sup"), F.col(f)) for f in fields}
