@@ -1,5 +1,6 @@
 """Inserts and registrations against one-change-at-a-time re-implementations."""
 
+import builders
 from builders import one_case, table
 from casework.operators import inserts
 from casework.operators.clues import maintain_clues
@@ -85,3 +86,14 @@ def test_clues_are_added_and_deleted_in_change_order(spark):
     empty = maintain_clues(stored.limit(0), one_case(spark), items, table(spark, "admin_feed", changes[1:2]))
     assert [(r.clue_id, r.evidence_id, r.description, str(r.discovery_date), r.recorded_by) for r in empty.clues.collect()] == \
         [(1, 5, "boot print", "2026-01-05 00:00:00", None)]
+
+
+def test_transfers_between_others_are_refused_when_handlers_are_given(spark):
+    t = {"cases": one_case(spark), "evidence": table(spark, "evidence", [{"evidence_id": 1, "case_id": 1}]), "lab_requests": table(spark, "lab_requests", []),
+         "persons": table(spark, "persons", [{"person_id": k} for k in (1, 2, 3)]), "custody_log": table(spark, "custody_log", []),
+         "suspects": table(spark, "suspects", [])}
+    pairs = {1: (None, 1), 2: (1, 2), 3: (1, 3), 4: (3, 1), 5: (1, 9)}
+    changes = builders.feed(spark, [(i, "custody_log", "add", None, {"evidence_id": 1, "transferred_from_id": a, "transferred_to_id": b}) for i, (a, b) in pairs.items()])
+    done = inserts.insert_rows(t, changes, ["custody_log"], handlers=t["persons"].where("person_id < 3"))
+    assert {r.change_id: r.rule for r in done.rejects.collect()} == {3: "receiver_not_permitted", 4: "sender_not_permitted", 5: "unknown_receiver"}
+    assert sorted(r.change_id for r in inserts.insert_rows(t, changes, ["custody_log"]).accepted.collect()) == [1, 2, 3, 4]
