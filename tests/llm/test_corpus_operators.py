@@ -189,10 +189,7 @@ def test_large_tables_send_a_bounded_sample(spark):
     assert share_of(rows.limit(0), 10, "id").count() == 0 and share_of(rows.limit(7), 10, "id").count() == 7
 
 
-def test_repeated_passages_equal_brute_force(spark, odd_rows):
-    shared = prose(9, 40)
-    rows = odd_rows + [(20, prose(10) + shared + prose(11)), (21, shared + prose(12)), (22, shared + "." + shared)]
-    length = 100
+def check_passages(spark, rows, length):
     data = [(t or "").encode() for _, t in rows]
     seen = collections.Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
     want = []
@@ -201,9 +198,34 @@ def test_repeated_passages_equal_brute_force(spark, odd_rows):
         for i in range(len(d) - length + 1):
             if seen[d[i:i + length]] > 1:
                 keep[i:i + length] = bytes(length)
-        want.append((doc_id or 0, len(d), keep.count(0), hashlib.sha256(bytes(b for b, k in zip(d, keep) if k)).hexdigest()))
+        runs = len("".join(map(str, keep)).replace("1", " ").split())
+        want.append((doc_id or 0, len(d), keep.count(0), runs, hashlib.sha256(bytes(b for b, k in zip(d, keep) if k)).hexdigest()))
     got = repeats.repeated_passages(documents(spark, rows), length).collect()
-    assert sorted((r.doc_id or 0, r.n_bytes, sum(s.end - s.start for s in r.removed), r.kept_sha256) for r in got) == sorted(want)
+    assert sorted((r.doc_id or 0, r.n_bytes, sum(s.end - s.start for s in r.removed), len(r.removed), r.kept_sha256)
+                  for r in got) == sorted(want)
+
+
+def test_repeated_passages_equal_brute_force(spark, odd_rows):
+    shared = prose(9, 40)
+    check_passages(spark, odd_rows + [(20, prose(10) + shared + prose(11)), (21, shared + prose(12)), (22, shared + "." + shared)], 100)
+
+
+def test_passages_just_long_enough_are_removed_wherever_they_stand(spark):
+    pick = random.Random(5)
+    pool = [prose(k, 60) for k in range(4)] + ["ab" * 150, "é" * 90]
+    rows = []
+    for doc_id in range(120):
+        text = ""
+        for _ in range(pick.randrange(1, 5)):
+            source = pick.choice(pool)
+            at = pick.randrange(len(source) // 2)
+            text += source[at:at + pick.choice([60, 97, 98, 99, 100, 101, 130, 250])] + pick.choice(["", "#", prose(1000 + pick.randrange(10 ** 6), 9)])
+        rows.append((doc_id, text))
+    check_passages(spark, rows, 98)
+
+
+def test_passages_of_an_empty_table(spark):
+    assert repeats.repeated_passages(documents(spark, [])).collect() == []
 
 
 def test_secrets_are_found_and_replaced(spark):
