@@ -64,14 +64,19 @@ def case_link_components(evidence_links: DataFrame, evidence: DataFrame) -> Data
             .select("case_id", F.col("label").alias("component_id"), "component_size"))
 
 
+def person_likeness(persons: DataFrame) -> DataFrame:
+    """person_id with the normalized name and phone digits by which repeated registrations are known."""
+    return (persons.select("person_id",
+                           F.lower(collapse_space(F.col("full_name"))).alias("norm_name"),
+                           F.regexp_replace(F.col("contact_number"), r"\P{Nd}", "")
+                           .alias("phone_digits"))
+            .where(F.col("phone_digits").isNotNull() & (F.col("phone_digits") != "")
+                   & F.col("norm_name").isNotNull()))
+
+
 def duplicate_person_candidates(persons: DataFrame) -> DataFrame:
     """Pairs of persons with the same normalized name and the same phone digits."""
-    p = (persons.select("person_id",
-                        F.lower(collapse_space(F.col("full_name"))).alias("norm_name"),
-                        F.regexp_replace(F.col("contact_number"), r"\P{Nd}", "")
-                        .alias("phone_digits"))
-         .where(F.col("phone_digits").isNotNull() & (F.col("phone_digits") != "")
-                & F.col("norm_name").isNotNull()))
+    p = person_likeness(persons)
     a = p.select(F.col("person_id").alias("person_a"), "norm_name", "phone_digits")
     b = p.select(F.col("person_id").alias("person_b"), "norm_name", "phone_digits")
     return (a.join(b, ["norm_name", "phone_digits"])

@@ -12,8 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from casework.operators import (administration, archive, clues, custody, edits, feed, inserts, lab, links, quality,
-                                 refusals, registers, reports, resolve)
+from casework.operators import (administration, archive, clues, custody, duplicates, edits, feed, inserts, lab, links, quality,
+                                 refusals, registers, reports, resolve, seals)
 from casework.operators.investigators import investigator_profiles
 from casework.operators.investigators import maintain_investigators as investigator_changes
 from casework.plans import administration as admin_plans
@@ -629,3 +629,33 @@ def late_custody_entries(spark: SparkSession, root: str) -> DataFrame:
 
 def evidence_without_custody(spark: SparkSession, root: str) -> DataFrame:
     return custody.evidence_without_custody(*_read(spark, root, "evidence", "custody_log"))
+
+
+# --- people registered twice, and seals --------------------------------------
+
+PERSON_TABLES = ["persons", "investigators", "suspects", "assignments", "evidence_links", "custody_log", "nominations"]
+
+
+def case_involvement(spark: SparkSession, root: str) -> DataFrame:
+    """Everyone involved in each case with all their roles."""
+    return duplicates.case_involvement(_tables(spark, root, [*PERSON_TABLES, "evidence"]))
+
+
+def merge_duplicate_persons(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """Merge people registered twice; one row per remaining person.
+
+    Writes the seven tables with redirected references to ``tables_out``, or a
+    fresh folder, beside ``merged`` (who was merged into whom) and ``kept_apart``
+    (who was not, because a locked transfer names them).
+    """
+    out = tables_out or fresh_dir(spark, "merged-persons")
+    done = duplicates.merge_duplicate_persons(_tables(spark, root, PERSON_TABLES))
+    publish.write_outputs(spark, {**done.tables, "merged": done.merged, "kept_apart": done.kept_apart}, out)
+    return duplicates.merged_profiles({n: spark.read.parquet(f"{out}/{n}") for n in PERSON_TABLES}, done.merged)
+
+
+def seal_custody_log(spark: SparkSession, root: str, seals_out: str | None = None) -> DataFrame:
+    """Seal every transfer and write the seals to ``seals_out``, or a fresh folder, for later checks."""
+    out = seals_out or fresh_dir(spark, "seals")
+    seals.seal_custody_log(read_table(spark, root, "custody_log")).write.parquet(out)
+    return spark.read.parquet(out)
