@@ -134,10 +134,9 @@ def fit_texts(texts: list[str], labels: np.ndarray) -> QualityModel:
     return model
 
 
-def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500, sample_chars: int = 20_000) -> QualityModel:
-    """Fit to at most ``per_class`` documents of each label, of each up to ``sample_chars`` characters."""
-    sample = labelled_sample(docs, labels, per_class)
-    rows = collected(sample.withColumn("text", F.substring("text", 1, sample_chars)), per_class)
+def fit(docs: DataFrame, labels: DataFrame, per_class: int = 1500) -> QualityModel:
+    """Fit to the whole texts of at most ``per_class`` documents of each label."""
+    rows = collected(labelled_sample(docs, labels, per_class), per_class)
     return fit_texts(rows["text"].tolist(), rows["label"].to_numpy(dtype=float))
 
 

@@ -253,6 +253,18 @@ def test_classifiers_tell_unseen_texts_apart():
     assert quality.fit_texts([], np.zeros(0)).score(["x"])[0] == 0.5
 
 
+def test_quality_learns_from_the_ends_of_long_texts(spark):
+    # Made up: good and bad texts open with the same 25,000 characters and differ after them.
+    opening = "\n".join(prose(k, 70) for k in range(80))
+    junk = "\n".join(["%%% $$$ | | " * 5] * 400)
+    assert len(opening) > 25_000
+    rows = [(k, opening + "\n" + (junk if k % 2 else prose(k, 70))) for k in range(24)]
+    docs = documents(spark, rows)
+    labels = spark.createDataFrame([(k, 1 - k % 2) for k in range(24)], "doc_id long, label int")
+    model = quality.fit(docs, labels)
+    assert ((model.score([junk, prose(99, 70)]) >= 0.5) == [False, True]).all()
+
+
 def test_classifiers_without_labels_score_every_row(spark, odd_rows):
     docs = documents(spark, odd_rows)
     labels = spark.createDataFrame([], "doc_id long, label int")
