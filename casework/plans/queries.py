@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators import (administration, archive, clues, custody, duplicates, edits, feed, inserts, lab, links, quality,
-                                 refusals, registers, reports, resolve, seals)
+                                 refusals, registers, reports, resolve, seals, versions)
 from casework.operators.investigators import investigator_profiles
 from casework.operators.investigators import maintain_investigators as investigator_changes
 from casework.plans import administration as admin_plans
@@ -659,3 +659,25 @@ def seal_custody_log(spark: SparkSession, root: str, seals_out: str | None = Non
     out = seals_out or fresh_dir(spark, "seals")
     seals.seal_custody_log(read_table(spark, root, "custody_log")).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def build_row_versions(spark: SparkSession, root: str, tables_out: str | None = None) -> DataFrame:
+    """All versions of cases, evidence and suspects with the period in which each held.
+
+    Writes each table's versions with all their values to ``tables_out``, or a
+    fresh folder; a suspect's versions include the values of the person.
+    """
+    out = tables_out or fresh_dir(spark, "row-versions")
+    cases, evidence, suspects, persons, f = _read(spark, root, "cases", "evidence", "suspects", "persons", "change_feed")
+    profiles = suspects.join(persons.dropDuplicates(["person_id"]), "person_id", "left")
+    done = {
+        "cases": versions.row_versions(cases, edits.edit_cases(cases, f).decisions, "case_id", edits.CASE_FIELDS),
+        "evidence": versions.row_versions(evidence, edits.edit_evidence(evidence, f).decisions, "evidence_id", edits.EVIDENCE_FIELDS),
+        "suspects": versions.row_versions(profiles, edits.update_persons(suspects, persons, f).decisions, "suspect_id",
+                                          edits.PERSON_FIELDS + edits.SUSPECT_FIELDS),
+    }
+    publish.write_outputs(spark, done, out)
+    listed = [spark.read.parquet(f"{out}/{name}").select(
+        F.lit(name).alias("table_name"), F.col(df.columns[0]).alias("row_id"), "version", "change_id", "valid_from", "valid_to",
+        F.col("current_status" if name == "cases" else "status").alias("status")) for name, df in done.items()]
+    return listed[0].unionByName(listed[1]).unionByName(listed[2])
