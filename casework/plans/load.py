@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from casework import schema as S
 from casework.functions import byte_length, in_list
+from casework.operators.quality import missing_parents, repeated_values
 from casework.sources.tables import read_table
 
 
@@ -45,21 +46,10 @@ def unique_groups(name: str) -> list[list[str]]:
     return [S.PRIMARY_KEYS[name]] + [[c] for c in S.UNIQUE_COLUMNS.get(name, [])]
 
 
-def _flag_repeated(df: DataFrame, cols: list[str], flag: str) -> DataFrame:
-    """Add ``flag``: the row's value of ``cols`` is held by another row too."""
-    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    rep = (df.where(present).groupBy(*cols).count().where("count > 1")
-           .select(*cols, F.lit(True).alias(flag)))
-    return df.join(rep, cols, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
-
-
-def _flag_orphan(df: DataFrame, col: str, parent_keys: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: a non-null reference with no row in ``parent_keys``."""
-    k = parent_keys.select(F.col(parent_keys.columns[0]).alias(f"_{flag}_k")).distinct() \
-        .withColumn(f"_{flag}_ok", F.lit(True))
-    d = df.join(k, df[col] == k[f"_{flag}_k"], "left")
-    return (d.withColumn(flag, F.col(col).isNotNull() & F.col(f"_{flag}_ok").isNull())
-            .drop(f"_{flag}_k", f"_{flag}_ok"))
+def _flag(df: DataFrame, broken: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: the row's values of all columns of ``broken`` stand in it."""
+    return (df.join(broken.withColumn(flag, F.lit(True)), broken.columns, "left")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
 def violations(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataFrame:
@@ -71,20 +61,20 @@ def violations(name: str, df: DataFrame, parents: dict[str, DataFrame]) -> DataF
     d = df
     for i, cols in enumerate(unique_groups(name)):
         flag = f"_u{i}"
-        d = _flag_repeated(d, cols, flag)
+        d = _flag(d, repeated_values(df, cols), flag)
         checks.append(("unique", ",".join(cols), F.col(flag)))
     for j, (child, col, parent, pcol) in enumerate(S.FOREIGN_KEYS):
         if child != name or parent not in parents:
             continue
         flag = f"_f{j}"
-        d = _flag_orphan(d, col, parents[parent].select(pcol), flag)
+        d = _flag(d, missing_parents(df, col, parents[parent].select(pcol)), flag)
         checks.append(("foreign_key", col, F.col(flag)))
     broken = F.array_compact(F.array(*[
         F.when(F.coalesce(b, F.lit(False)),
                F.struct(F.lit(r).alias("rule"), F.lit(c).alias("column_name")))
         for r, c, b in checks]))
     helper = [c for c in d.columns if c.startswith("_u") or c.startswith("_f")]
-    return d.withColumn("_broken", broken).drop(*helper)
+    return d.withColumn("_broken", broken).drop(*helper).select(*df.columns, "_broken")
 
 
 def _row_ref(name: str) -> Column:

@@ -4,6 +4,7 @@ import inspect
 
 import pytest
 
+from casework.plans import load
 from casework.plans import queries as Q
 
 # Jobs that write tables or run a stream act when called; their plans are checked
@@ -42,3 +43,23 @@ def test_edit_decisions_have_no_python(spark, sf001):
 def test_custody_report_reads_only_the_columns_it_uses(spark, sf001):
     plan = Q.custody_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "signature_proof" not in plan and "reason" not in plan
+
+
+@pytest.fixture
+def large_suspects(spark):
+    """Suspects and persons too large to broadcast, one suspect without a person and two with the same one."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    ids = spark.range(1, 30_001)
+    persons = ids.selectExpr("id AS person_id", "'Made Up' AS full_name", "printf('%05d-0000000-0', id) AS cnic",
+                             "CAST(NULL AS STRING) AS contact_number", "CAST(NULL AS STRING) AS address")
+    suspects = ids.selectExpr("id AS suspect_id", "CASE id WHEN 7 THEN 99999 WHEN 8 THEN 9 ELSE id END AS person_id",
+                              "'LOW' AS threat_level", "'ACTIVE' AS status")
+    yield {"persons": persons, "suspects": suspects}
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_loading_checks_keys_without_moving_whole_rows(large_suspects):
+    checked = load.violations("suspects", large_suspects["suspects"], large_suspects)
+    assert "Exchange hashpartitioning" not in _plan(checked)
+    broken = {r.suspect_id: [b.rule for b in r._broken] for r in checked.where("size(_broken) > 0").collect()}
+    assert broken == {7: ["foreign_key"], 8: ["unique"], 9: ["unique"]}
