@@ -1,6 +1,7 @@
 """Plan checks: every job stays in JVM expressions, and the large scans are pruned."""
 
 import inspect
+import re
 
 import pytest
 
@@ -63,3 +64,9 @@ def test_loading_checks_keys_without_moving_whole_rows(large_suspects):
     assert "Exchange hashpartitioning" not in _plan(checked)
     broken = {r.suspect_id: [b.rule for b in r._broken] for r in checked.where("size(_broken) > 0").collect()}
     assert broken == {7: ["foreign_key"], 8: ["unique"], 9: ["unique"]}
+
+
+def test_audit_checks_keys_without_moving_whole_rows(large_suspects):
+    audit = load.integrity_audit(large_suspects)
+    assert "LeftOuter" in _plan(audit) and not re.search(r"SortMergeJoin.*LeftOuter", _plan(audit))
+    assert {(r.table_name, r.rule, r.n_rows) for r in audit.collect()} == {("suspects", "foreign_key", 1), ("suspects", "unique", 2)}
