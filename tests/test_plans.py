@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from casework.operators import quality
 from casework.plans import load
 from casework.plans import queries as Q
 
@@ -70,3 +71,9 @@ def test_audit_checks_keys_without_moving_whole_rows(large_suspects):
     audit = load.integrity_audit(large_suspects)
     assert "LeftOuter" in _plan(audit) and not re.search(r"SortMergeJoin.*LeftOuter", _plan(audit))
     assert {(r.table_name, r.rule, r.n_rows) for r in audit.collect()} == {("suspects", "foreign_key", 1), ("suspects", "unique", 2)}
+
+
+def test_missing_parents_are_found_without_sorting_all_rows(large_suspects):
+    orphans = quality.stored_orphans(large_suspects)
+    assert "SortMergeJoin" not in _plan(orphans)
+    assert [tuple(r) for r in orphans.collect()] == [("suspects", "7", "person_id")]
