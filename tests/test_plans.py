@@ -73,6 +73,12 @@ def test_audit_checks_keys_without_moving_whole_rows(large_suspects):
     assert {(r.table_name, r.rule, r.n_rows) for r in audit.collect()} == {("suspects", "foreign_key", 1), ("suspects", "unique", 2)}
 
 
+def test_repeated_values_are_found_without_sorting_all_rows(large_suspects):
+    held = quality.stored_unique_violations(large_suspects)
+    assert "SortMergeJoin" not in _plan(held)
+    assert {(r.row_ref, r.column_name) for r in held.collect()} == {("8", "person_id"), ("9", "person_id")}
+
+
 def test_missing_parents_are_found_without_sorting_all_rows(large_suspects):
     orphans = quality.stored_orphans(large_suspects)
     assert "SortMergeJoin" not in _plan(orphans)
