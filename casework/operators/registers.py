@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from casework.functions import DASH, day, label, or_dash, yes_no
+from casework.operators.scan import look_up
 
 
 def _keep_keys(df: DataFrame, column: str, keys: DataFrame | None) -> DataFrame:
@@ -178,8 +179,9 @@ def _named_transfers(custody_log: DataFrame, persons: DataFrame) -> DataFrame:
                           F.col("full_name").alias("to_name"))
     from_p = persons.select(F.col("person_id").alias("transferred_from_id"),
                             F.col("full_name").alias("from_name"))
-    return (custody_log.join(to_p, "transferred_to_id")
-            .join(from_p, "transferred_from_id", "left")
+    # A store room or its keeper can take part in a large share of all transfers.
+    received = look_up(custody_log, "transferred_to_id", to_p)
+    return (look_up(received, "transferred_from_id", from_p, "left", counted=custody_log)
             .withColumn("from_name", F.coalesce(F.col("from_name"), F.lit(DASH)))
             .withColumn("locked", yes_no(F.col("is_locked"), "Y")))
 
@@ -201,7 +203,7 @@ def custody_report(custody_log: DataFrame, evidence: DataFrame, persons: DataFra
     c = custody_log.select("transfer_id", "evidence_id", "transferred_from_id",
                            "transferred_to_id", "access_type", "transfer_timestamp", "is_locked")
     e = evidence.select("evidence_id", "type")
-    return (_named_transfers(c.join(e, "evidence_id"), persons)
+    return (_named_transfers(c, persons).join(e, "evidence_id")
             .select("transfer_id", "evidence_id", "type", "from_name", "to_name", "access_type",
                     "transfer_timestamp", "locked")
             .orderBy(F.col("evidence_id").asc(), F.col("transfer_timestamp").asc_nulls_last(),
