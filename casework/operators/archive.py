@@ -53,8 +53,9 @@ def archive_cases(t: dict[str, DataFrame]) -> Archived:
         latest = written(links.join(latest.withColumnRenamed("case_id", "referring"), "referring", "left_semi")
                          .select(F.col("referred").alias("case_id")).distinct().join(held, "case_id", "left_anti"), "held-cases")
         held = written(held.unionByName(latest), "held-cases")
-    moving = cut_lineage(archived.join(held, "case_id", "left_anti"))
-    evidence = cut_lineage(t["evidence"].join(moving, "case_id", "left_semi").select("evidence_id").distinct())
+    # Written tables have a known size: those of few keys are broadcast, so that the rows to split stay where they are.
+    moving = written(archived.join(held, "case_id", "left_anti"), "moving-cases")
+    evidence = written(t["evidence"].join(moving, "case_id", "left_semi").select("evidence_id").distinct(), "moving-evidence")
     keys = {name: ("case_id", moving) for name in BY_CASE} | {name: ("evidence_id", evidence) for name in BY_EVIDENCE}
     split = lambda how: {name: t[name].join(ids, key, how).select(*t[name].columns) for name, (key, ids) in keys.items()}
     return Archived(split("left_semi"), split("left_anti"), held)

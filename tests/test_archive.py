@@ -2,6 +2,7 @@
 
 import random
 
+from builders import table
 from casework import schema as S
 from casework.operators import archive
 from casework.plans import queries as Q
@@ -59,3 +60,23 @@ def test_stored_tables_split_without_dangling_references(spark, sf001, tmp_path)
     check(t, {n: [r.asDict() for r in df.collect()] for n, df in t.items()})
     counts = {r.table_name: (r.n_moved, r.n_kept) for r in Q.archive_cases(spark, sf001, str(tmp_path / "out")).collect()}
     assert set(counts) == set(names) and all(sum(counts[n]) == t[n].count() for n in names)
+
+
+def test_rows_stay_where_they_are_when_few_cases_move(spark):
+    def of_range(name, **values):
+        ids = spark.range(1, 30_001)
+        return ids.selectExpr(*[f"CAST({values.get(f.name, 'NULL')} AS {f.dataType.simpleString()}) AS {f.name}" for f in S.SCHEMAS[name].fields])
+
+    t = {name: table(spark, name, []) for name in [*archive.BY_CASE, *archive.BY_EVIDENCE]}
+    t |= {"cases": of_range("cases", case_id="id", current_status="IF(id = 5, 'ARCHIVED', 'OPEN')"),
+          "evidence": of_range("evidence", evidence_id="id", case_id="id"),
+          "custody_log": of_range("custody_log", transfer_id="id", evidence_id="id")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50k")
+    try:
+        done = archive.archive_cases(t)
+        for name in ("cases", "evidence", "custody_log"):
+            for part in (done.moved[name], done.kept[name]):
+                assert "SortMergeJoin" not in part._jdf.queryExecution().executedPlan().toString()
+            assert (done.moved[name].count(), done.kept[name].count()) == (1, 29_999)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
