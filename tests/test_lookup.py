@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from casework.operators import scan
+from builders import table
+from casework.functions import DASH
+from casework.operators import registers, scan
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
@@ -23,3 +25,14 @@ def test_rows_of_a_frequent_key_are_dealt_over_tasks(spark, monkeypatch, how):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_custody_report_deals_out_the_transfers_of_a_frequent_person(spark, monkeypatch):
+    monkeypatch.setattr(scan, "LOOKED_UP_AT_ONCE", 2)
+    log = table(spark, "custody_log", [{"transfer_id": i, "evidence_id": 1, "transferred_to_id": 1, "transferred_from_id": 2 if i % 2 else None}
+                                       for i in range(8)])
+    persons = table(spark, "persons", [{"person_id": 1, "full_name": "Store Keeper"}, {"person_id": 2, "full_name": "Made Up"}])
+    report = registers.custody_report(log, table(spark, "evidence", [{"evidence_id": 1, "type": "OTHER"}]), persons)
+    assert "_pieces" in report._jdf.queryExecution().executedPlan().toString()
+    assert [(r.transfer_id, r.from_name, r.to_name) for r in report.collect()] == [
+        (i, "Made Up" if i % 2 else DASH, "Store Keeper") for i in range(8)]
