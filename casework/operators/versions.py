@@ -12,21 +12,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casework.operators.resolve import merged
-from casework.operators.scan import change_bucket, number_in_order
+from casework.operators.scan import change_bucket, crowded_keys, key_ranges, number_in_order
 
 
-def _until_replaced(edits: DataFrame, key: str) -> DataFrame:
+def _until_replaced(edits: DataFrame, key: str, crowded: list) -> DataFrame:
     """``edits`` with ``valid_to``, the least ``changed_at`` of the row's edits with larger change ids.
 
-    Works within ranges of change ids and carries each range's minimum to the
-    ranges before it, so a row with very many edits spreads over tasks.
+    The edits of ``crowded`` rows are split into ranges of change ids, and each
+    range's minimum is carried to the ranges before it, so that they spread over tasks.
     """
-    d = edits.withColumn("_bucket", change_bucket())
-    later = Window.partitionBy(key, "_bucket").orderBy("change_id").rowsBetween(1, Window.unboundedFollowing)
-    after = Window.partitionBy(key).orderBy("_bucket").rowsBetween(1, Window.unboundedFollowing)
-    carry = (d.groupBy(key, "_bucket").agg(F.min("changed_at").alias("_least"))
-             .select(key, "_bucket", F.min("_least").over(after).alias("_carried")))
-    return (d.withColumn("_later", F.min("changed_at").over(later)).join(carry, [key, "_bucket"])
+    d = edits.withColumn("_bucket", key_ranges(key, change_bucket(), crowded))
+    backwards = lambda w, order: w.orderBy(F.col(order).desc()).rowsBetween(Window.unboundedPreceding, -1)
+    together = [key, "_bucket"] if crowded else [key]
+    d = d.withColumn("_later", F.min("changed_at").over(backwards(Window.partitionBy(*together), "change_id")))
+    if not crowded:
+        return d.withColumnRenamed("_later", "valid_to").drop("_bucket")
+    carry = (d.where(F.col(key).isin(crowded)).groupBy(key, "_bucket").agg(F.min("changed_at").alias("_least"))
+             .select(key, "_bucket", F.min("_least").over(backwards(Window.partitionBy(key), "_bucket")).alias("_carried")))
+    return (d.join(carry, [key, "_bucket"], "left")
             .withColumn("valid_to", F.least("_later", "_carried")).drop("_bucket", "_later", "_carried"))
 
 
@@ -39,9 +42,10 @@ def row_versions(stored: DataFrame, decisions: DataFrame, key: str, fields: list
     """
     stored = stored.dropDuplicates([key])
     accepted = decisions.where("_acc").select(key, "change_id", "changed_at", *[merged(f).alias(f) for f in fields])
-    held = _until_replaced(accepted, key).where("valid_to IS NULL OR changed_at < valid_to")
+    crowded = crowded_keys(accepted, key)
+    held = _until_replaced(accepted, key, crowded).where("valid_to IS NULL OR changed_at < valid_to")
     fixed = stored.select(key, *[c for c in stored.columns if c != key and c not in fields])
-    edited = (number_in_order(held, ["change_id"], change_bucket(), [key], start=2, out="version")
+    edited = (number_in_order(held, ["change_id"], change_bucket(), [key], start=2, out="version", crowded=crowded)
               .withColumnRenamed("changed_at", "valid_from").join(fixed, key))
     first = accepted.groupBy(key).agg(F.min("changed_at").alias("valid_to"))
     columns = [key, "version", "change_id", "valid_from", "valid_to", *[c for c in stored.columns if c != key]]
