@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators import edits, feed, inserts, registers, reports
-from casework.runtime import cut_lineage
+from casework.runtime import written
 
 REPORTS = ["case_dashboard", "custody_report", "suspect_evidence_matrix", "active_lab_requests",
            "evidence_status_summary", "investigator_caseload"]
@@ -79,12 +79,11 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
     an entry in ``earlier_logs`` can't be deleted any more.
     """
     offsets = id_offsets or {}
-    changes = cut_lineage(feed.dedupe_feed(change_feed))
-    auth = feed.authorize_requests(changes, t["users"])
-    allowed = cut_lineage(changes.join(auth.where("allowed").select("change_id"), "change_id",
-                                       "left_semi"))
-    denied = (auth.where(~F.col("allowed")).join(changes.select("change_id", "target"), "change_id")
-              .select("change_id", "target", F.col("reason").alias("rule")))
+    # Written as a table, so that each step reads only its own target's changes and fields.
+    changes = written(feed.with_permission(feed.dedupe_feed(change_feed), t["users"])
+                      .where(F.col("change_id").isNotNull()), "changes")
+    allowed = changes.where("allowed").select(*change_feed.columns)
+    denied = changes.where(~F.col("allowed")).select("change_id", "target", F.col("reason").alias("rule"))
     guard = feed.guard_append_only(allowed)
     log_rejects = guard.where(~F.col("accepted")).select(
         "change_id", "target", F.concat(F.lit("append_only:"), F.col("code").cast("string"))
@@ -92,14 +91,7 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
 
     ins = inserts.insert_rows(t, allowed)
     reg = inserts.register_persons(t["persons"], t["suspects"], allowed)
-    # Only the new rows are materialised; the stored part of each table stays a scan.
-    cur = dict(t)
-    for name, rows in ins.new_rows.items():
-        cur[name] = t[name].unionByName(cut_lineage(rows))
-    new_persons = cut_lineage(reg.persons.join(t["persons"], "person_id", "left_anti"))
-    new_suspects = cut_lineage(reg.suspects.join(t["suspects"], "suspect_id", "left_anti"))
-    cur["persons"] = t["persons"].unionByName(new_persons)
-    cur["suspects"] = t["suspects"].unionByName(new_suspects)
+    cur = t | ins.tables | {"persons": reg.persons, "suspects": reg.suspects}
 
     ce = edits.edit_cases(cur["cases"], allowed)
     ee = edits.edit_evidence(cur["evidence"], allowed)
@@ -149,12 +141,12 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
         "custody_log": keys("custody_log", ins.new_rows["custody_log"]),
         "lab_requests": keys("lab_requests", ins.new_rows["lab_requests"],
                              accepted(lr, "request_id")),
-        "persons": keys("persons", new_persons, accepted(up, "_person", "person_id"),
+        "persons": keys("persons", reg.new_persons, accepted(up, "_person", "person_id"),
                         dp.deleted["persons"]),
-        "suspects": keys("suspects", new_suspects, accepted(up, "suspect_id"),
+        "suspects": keys("suspects", reg.new_suspects, accepted(up, "suspect_id"),
                          dp.deleted["suspects"]),
     }
-    return out, {name: cut_lineage(k) for name, k in changed.items()}
+    return out, changed
 
 
 def write_outputs(spark: SparkSession, outputs: dict[str, DataFrame], out_root: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 import builders
-from casework.operators import edits, scan, versions
+from casework import schema
+from casework.operators import edits, inserts, scan, versions
 
 
 def moves(df) -> int:
@@ -43,3 +44,14 @@ def test_versions_of_a_row_with_very_many_edits_are_the_same(spark, monkeypatch)
     together = listed()
     monkeypatch.setattr(scan, "CHANGE_BUCKET", 9)  # case 1 has 34 edits, case 2 has 6
     assert listed() == together
+
+
+def test_adds_are_decided_once_for_new_rows_and_rejects(spark):
+    tables = {"cases": builders.cases(spark, [{"case_id": 1, "title": "Mill Road", "date_opened": builders.T0}])}
+    tables |= {n: spark.createDataFrame([], schema.SCHEMAS[n]) for n in ("evidence", "custody_log", "lab_requests", "persons", "suspects")}
+    feed = builders.feed(spark, [(1, "evidence", "add", None, {"case_id": 1, "type": "Knife"}),
+                                 (2, "evidence", "add", None, {"case_id": 9, "type": "Rope"})])
+    added = inserts.insert_rows(tables, feed)
+    assert moves(added.new_rows["evidence"]) == moves(added.rejects) == moves(added.accepted) == 0
+    assert [r.type for r in added.new_rows["evidence"].collect()] == ["Knife"]
+    assert [(r.change_id, r.rule) for r in added.rejects.collect()] == [(2, "unknown_case")]
