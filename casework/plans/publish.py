@@ -9,13 +9,13 @@ and every rejected change with its reason.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casework.operators import edits, feed, inserts, registers, reports
-from casework.runtime import written
+from casework.runtime import side_by_side, written
 
 REPORTS = ["case_dashboard", "custody_report", "suspect_evidence_matrix", "active_lab_requests",
            "evidence_status_summary", "investigator_caseload"]
@@ -57,7 +57,7 @@ def apply_change_feed(t: dict[str, DataFrame], change_feed: DataFrame,
 
     See :func:`apply_change_feed_with_keys`, which also names the changed keys.
     """
-    return apply_change_feed_with_keys(t, change_feed, id_offsets)[0]
+    return apply_change_feed_with_keys(t, feed.dedupe_feed(change_feed), id_offsets)[0]
 
 
 # Key of each table a change can alter.
@@ -70,7 +70,7 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
                                 id_offsets: dict[str, int] | None = None,
                                 earlier_logs: dict[str, DataFrame] | None = None
                                 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Apply a change feed; returns the output tables and, per altered table, its changed keys.
+    """Apply a change feed without copies; returns the output tables and, per altered table, its changed keys.
 
     Order: inserts (cases, evidence, transfers, lab requests, new suspects),
     then edits (cases, evidence, lab requests, suspects), then deletes
@@ -80,7 +80,7 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
     """
     offsets = id_offsets or {}
     # Written as a table, so that each step reads only its own target's changes and fields.
-    changes = written(feed.with_permission(feed.dedupe_feed(change_feed), t["users"])
+    changes = written(feed.with_permission(change_feed, t["users"])
                       .where(F.col("change_id").isNotNull()), "changes")
     allowed = changes.where("allowed").select(*change_feed.columns)
     denied = changes.where(~F.col("allowed")).select("change_id", "target", F.col("reason").alias("rule"))
@@ -89,14 +89,16 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
         "change_id", "target", F.concat(F.lit("append_only:"), F.col("code").cast("string"))
         .alias("rule"))
 
-    ins = inserts.insert_rows(t, allowed)
-    reg = inserts.register_persons(t["persons"], t["suspects"], allowed)
+    together = partial(side_by_side, changes.sparkSession)
+    ins, reg = together(partial(inserts.insert_rows, t, allowed),
+                        partial(inserts.register_persons, t["persons"], t["suspects"], allowed))
     cur = t | ins.tables | {"persons": reg.persons, "suspects": reg.suspects}
 
-    ce = edits.edit_cases(cur["cases"], allowed)
-    ee = edits.edit_evidence(cur["evidence"], allowed)
-    lr = edits.update_rows(cur["lab_requests"], cur["evidence"], allowed)
-    up = edits.update_persons(cur["suspects"], cur["persons"], allowed)
+    # Lab requests only look up which evidence there is, and edits of evidence leave that alone.
+    ce, ee, lr, up = together(partial(edits.edit_cases, cur["cases"], allowed),
+                              partial(edits.edit_evidence, cur["evidence"], allowed),
+                              partial(edits.update_rows, cur["lab_requests"], cur["evidence"], allowed),
+                              partial(edits.update_persons, cur["suspects"], cur["persons"], allowed))
     cur["cases"], cur["evidence"], cur["lab_requests"] = ce.table, ee.table, lr.table
     cur["persons"] = edits.person_rows(up, cur["persons"])
     cur["suspects"] = up.table.select(*t["suspects"].columns)
@@ -105,11 +107,10 @@ def apply_change_feed_with_keys(t: dict[str, DataFrame], change_feed: DataFrame,
         rows = new.select(key)
         return name, rows.unionByName(earlier_logs[name].select(key)) if name in (earlier_logs or {}) else rows
 
-    dr = inserts.delete_rows(cur, allowed, logs={"cases": logged("case_status_log", ce.log, "case_id"),
-                                                 "evidence": logged("evidence_audit_log", ee.log, "evidence_id")})
-    cur.update(dr.tables)
-    dp = inserts.delete_persons(cur, allowed)
-    cur.update(dp.tables)
+    logs = {"cases": logged("case_status_log", ce.log, "case_id"),
+            "evidence": logged("evidence_audit_log", ee.log, "evidence_id")}
+    dr, dp = together(partial(inserts.delete_rows, cur, allowed, logs), partial(inserts.delete_persons, cur, allowed))
+    cur |= dr.tables | dp.tables
     blocked = (dr.outcomes.unionByName(dp.outcomes.withColumn("target", F.lit("suspects")))
                .where(F.col("outcome") != "deleted")
                .select("change_id", "target", F.col("outcome").alias("rule")))

@@ -1,5 +1,7 @@
 """Inserts and registrations against one-change-at-a-time re-implementations."""
 
+import threading
+
 import builders
 from builders import one_case, table
 from casework.operators import inserts
@@ -97,3 +99,14 @@ def test_transfers_between_others_are_refused_when_handlers_are_given(spark):
     done = inserts.insert_rows(t, changes, ["custody_log"], handlers=t["persons"].where("person_id < 3"))
     assert {r.change_id: r.rule for r in done.rejects.collect()} == {3: "receiver_not_permitted", 4: "sender_not_permitted", 5: "unknown_receiver"}
     assert sorted(r.change_id for r in inserts.insert_rows(t, changes, ["custody_log"]).accepted.collect()) == [1, 2, 3, 4]
+
+
+def test_new_rows_of_two_tables_are_decided_at_the_same_time(spark, monkeypatch):
+    """Both wait for each other, so deciding them one after the other would break the barrier."""
+    met, complete = threading.Barrier(2, timeout=60), inserts.with_defaults
+    monkeypatch.setattr(inserts, "with_defaults", lambda *a: met.wait() < 2 and complete(*a))
+    t = {n: builders.table(spark, n, []) for n in ("evidence", "custody_log", "lab_requests", "persons", "suspects")} | {"cases": builders.one_case(spark)}
+    feed = builders.feed(spark, [(1, "cases", "add", None, {"title": "Mill Road", "date_opened": "2026-01-02"}),
+                                 (2, "evidence", "add", None, {"case_id": 1, "type": "Glove"})])
+    done = inserts.insert_rows(t, feed, ["cases", "evidence"])
+    assert sorted(tuple(r) for r in done.accepted.collect()) == [(1, "cases", 2), (2, "evidence", 1)]
